@@ -102,10 +102,11 @@ def summary_from(history: DataFrame, entries: DataFrame, as_of,
     return pivot_summary(long)
 
 
-def unpivot_summary(summary: DataFrame, instruments=CORE_INSTRUMENTS) -> DataFrame:
+def unpivot_summary(summary: DataFrame, instruments=CORE_INSTRUMENTS,
+                    key=("date",)) -> DataFrame:
     """One row per summary row and instrument with its five measures."""
     groups = {i: {m: summary_column(i, m) for m in MEASURES} for i in instruments}
-    return unpivot(summary, ["date"], "investment_tool", groups)
+    return unpivot(summary, list(key), "investment_tool", groups)
 
 
 def current_state_from(summary: DataFrame) -> DataFrame:
