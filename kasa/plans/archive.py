@@ -109,3 +109,36 @@ def reorder_date_text_job(spark: SparkSession, root: str) -> DataFrame:
     iso = reorder_date_text(F.col("date_text"))
     return rows.select("page_id", "row_no", "date_text", iso.alias("iso_text"),
                        parse_ymd(iso).alias("date_value"))
+
+
+# --------------------------------------------------------------------------
+# Independent statements of the results in plain SQL (DuckDB dialect), used
+# by the tests.
+
+YEARLY_PAGE_MANIFEST_SQL = """
+SELECT instrument, CAST(y AS VARCHAR) AS period, slug,
+       'https://kur-arsivi.example/doviz-arsiv/gecmis/' || CAST(y AS VARCHAR) || '/' || slug AS url
+FROM instruments, range(2016, 2023) t(y)
+WHERE layout = 'yearly_table' AND slug IS NOT NULL
+"""
+
+DAILY_PAGE_MANIFEST_SQL = """
+SELECT instrument, CAST(g.d AS DATE) AS date, strftime(g.d, '%Y-%m-%d') AS period,
+       'https://maden-arsiv.example.net/arsiv/' || strftime(g.d, '%Y/%m/%d') || '?u=' || instrument AS url
+FROM instruments, generate_series(TIMESTAMP '2021-09-25', TIMESTAMP '2022-01-08', INTERVAL 1 DAY) g(d)
+WHERE layout = 'daily_list'
+"""
+
+PAGE_FETCH_COVERAGE_SQL = f"""
+WITH need AS (SELECT instrument, period FROM ({YEARLY_PAGE_MANIFEST_SQL})
+              UNION ALL SELECT instrument, period FROM ({DAILY_PAGE_MANIFEST_SQL})),
+p AS (SELECT *, http_status = 200 AND coalesce(regexp_matches(html, '</html>\\s*$'), false) AS ok
+      FROM price_pages),
+a AS (SELECT n.instrument, n.period, count(p.page_id) AS fetches,
+             count(p.page_id) FILTER (WHERE p.ok) AS usable_fetches,
+             max(p.fetched_at) FILTER (WHERE p.ok) AS last_fetched_at
+      FROM need n LEFT JOIN p ON n.instrument = p.instrument AND n.period = p.period
+      GROUP BY n.instrument, n.period)
+SELECT *, CASE WHEN fetches = 0 THEN 'missing' WHEN usable_fetches = 0 THEN 'failed'
+               ELSE 'fetched' END AS status FROM a
+"""

@@ -265,3 +265,48 @@ def lookup_instrument_slug(spark: SparkSession, root: str) -> DataFrame:
     yearly = F.col("layout") == pg.YEARLY
     return ins.select("instrument", F.when(yearly, F.col("slug")).alias("slug"),
                       F.coalesce(yearly & F.col("slug").isNotNull(), F.lit(False)).alias("fetchable"))
+
+
+# --------------------------------------------------------------------------
+# Independent statements of the results in plain SQL (DuckDB dialect), used
+# by the tests.
+
+_FEED_FIELDS = r"""
+WITH raw AS (SELECT DISTINCT batch_id, line_no, instrument, received_at, line FROM quote_feed),
+cl AS (SELECT *, regexp_replace(regexp_replace(line, '^﻿', ''), '\r$', '') AS clean FROM raw),
+f AS (SELECT *, list_transform(string_split(clean, ','),
+                               lambda x: regexp_replace(x, '^\s+|\s+$', '', 'g')) AS fields
+      FROM cl WHERE clean <> ''),
+v AS (SELECT *, len(fields) AS n,
+             CASE WHEN regexp_full_match(fields[1], '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
+                  THEN CAST(try_strptime(fields[1], '%Y-%m-%d') AS DATE) END AS d,
+             CASE WHEN regexp_full_match(fields[2], '[+-]?[0-9]+(\.[0-9]{1,4})?')
+                  THEN TRY_CAST(fields[2] AS DECIMAL(18,4)) END AS p
+      FROM f),
+r AS (SELECT *, CASE WHEN n <> 2 THEN 'field_count' WHEN d IS NULL THEN 'bad_date'
+                     WHEN p IS NULL THEN 'bad_price' END AS reason FROM v)
+"""
+
+QUARANTINE_FEED_LINES_SQL = _FEED_FIELDS + """
+SELECT batch_id, line_no, instrument, line, reason FROM r WHERE reason IS NOT NULL
+"""
+
+CAST_QUOTES_SQL = _FEED_FIELDS + """
+SELECT batch_id, line_no, instrument, received_at, d AS date, p AS buying_price FROM r
+WHERE batch_id NOT IN (SELECT batch_id FROM r WHERE reason IS NOT NULL)
+"""
+
+LOOKUP_INSTRUMENT_SLUG_SQL = """
+SELECT instrument, CASE WHEN layout = 'yearly_table' THEN slug END AS slug,
+       coalesce(layout = 'yearly_table' AND slug IS NOT NULL, false) AS fetchable
+FROM instruments
+"""
+
+LATEST_PAGE_FETCH_SQL = r"""
+WITH p AS (SELECT *, http_status = 200 AND coalesce(regexp_matches(html, '</html>\s*$'), false) AS ok
+           FROM price_pages)
+SELECT instrument, period,
+       arg_max(page_id, (fetched_at, page_id)) FILTER (WHERE ok) AS page_id,
+       max(fetched_at) FILTER (WHERE ok) AS fetched_at, count(*) AS fetches
+FROM p GROUP BY instrument, period
+"""

@@ -287,3 +287,104 @@ def _summary_sql_columns() -> str:
 
 
 PORTFOLIO_SUMMARY_SQL = PORTFOLIO_SUMMARY_SQL.replace("{cols}", _summary_sql_columns())
+
+LONG_VALUATION_SQL = f"""
+WITH hist AS ({COLLAPSED_HISTORY_SQL}),
+ent AS ({UNIQUE_LEDGER_SQL}),
+codes AS (SELECT instrument FROM instruments),
+px AS (
+  SELECT h.instrument, h.date, h.buying_price,
+         (SELECT sum(l.buy_amount) FROM ent l
+           WHERE l.instrument = h.instrument AND l.date <= h.date) AS u,
+         (SELECT sum(l.paid_amount_in_tl) FROM ent l
+           WHERE l.instrument = h.instrument AND l.date <= h.date) AS c
+  FROM hist h
+  WHERE h.instrument IN (SELECT instrument FROM codes)
+    AND h.date BETWEEN DATE '2021-01-01' AND DATE '2022-01-10'),
+spine AS (
+  SELECT t.instrument, CAST(g.d AS DATE) AS date
+  FROM codes t,
+       generate_series(TIMESTAMP '2021-01-01', TIMESTAMP '2022-01-10', INTERVAL 1 DAY) g(d)),
+filled AS (
+  SELECT s.instrument, s.date,
+         CAST(coalesce(p.buying_price, 0) AS DECIMAL(18,4)) AS price,
+         CAST(coalesce(p.u, 0) AS DECIMAL(18,4)) AS u,
+         CAST(coalesce(p.c, 0) AS DECIMAL(18,4)) AS c
+  FROM spine s ASOF LEFT JOIN px p
+    ON s.instrument = p.instrument AND s.date >= p.date)
+SELECT instrument, date, price AS closing_price, u AS total_buy_amount,
+       c AS total_investment_in_tl,
+       CAST(CAST(u AS DECIMAL(38,8)) * price AS DECIMAL(38,8)) AS total_assets_in_tl,
+       CAST(CAST(u AS DECIMAL(38,8)) * price - c AS DECIMAL(38,8)) AS profit
+FROM filled
+"""
+
+UNPIVOT_INSTRUMENTS_SQL = f"""
+WITH s AS ({PORTFOLIO_SUMMARY_SQL})
+""" + "\nUNION ALL\n".join(
+    f"""SELECT date, '{i}' AS investment_tool, {i}_closing_price AS closing_price,
+  {i}_total_buy_amount AS total_buy_amount, {i}_total_investment_in_tl AS total_investment_in_tl,
+  total_assets_in_tl_from_{i} AS total_assets_in_tl, {i}_profit AS profit FROM s"""
+    for i in CORE_INSTRUMENTS)
+
+PORTFOLIO_CURRENT_STATE_SQL = f"""
+WITH u AS ({UNPIVOT_INSTRUMENTS_SQL})
+SELECT date, investment_tool, total_investment_in_tl, total_assets_in_tl, profit
+FROM u WHERE date = (SELECT max(date) FROM u)
+"""
+
+FILTER_DATE_WINDOW_SQL = f"""
+SELECT * FROM ({COLLAPSED_HISTORY_SQL})
+WHERE date BETWEEN DATE '2021-01-01' AND DATE '2022-01-10'
+"""
+
+DATE_SPINE_SQL = """
+SELECT instrument, CAST(g.d AS DATE) AS date
+FROM instruments,
+     generate_series(TIMESTAMP '2021-01-01', TIMESTAMP '2022-01-10', INTERVAL 1 DAY) g(d)
+"""
+
+LEDGER_TOTALS_SQL = f"""
+SELECT instrument, date, CAST(sum(buy_amount) AS DECIMAL(18,4)) AS buy_amount,
+       CAST(sum(paid_amount_in_tl) AS DECIMAL(18,4)) AS paid_amount_in_tl
+FROM ({UNIQUE_LEDGER_SQL}) WHERE instrument IS NOT NULL GROUP BY instrument, date
+"""
+
+HOLDINGS_ASOF_SQL = f"""
+WITH ent AS ({UNIQUE_LEDGER_SQL})
+SELECT h.instrument, h.date, h.buying_price,
+       (SELECT CAST(sum(l.buy_amount) AS DECIMAL(18,4)) FROM ent l
+         WHERE l.instrument = h.instrument AND l.date <= h.date) AS buy_amount,
+       (SELECT CAST(sum(l.paid_amount_in_tl) AS DECIMAL(18,4)) FROM ent l
+         WHERE l.instrument = h.instrument AND l.date <= h.date) AS paid_amount_in_tl
+FROM ({COLLAPSED_HISTORY_SQL}) h
+"""
+
+ASOF_FILL_SQL = f"""
+WITH px AS (SELECT * FROM ({COLLAPSED_HISTORY_SQL})
+            WHERE date BETWEEN DATE '2021-01-01' AND DATE '2022-01-10')
+SELECT s.instrument, s.date, p.date AS price_date, p.buying_price
+FROM ({DATE_SPINE_SQL}) s ASOF LEFT JOIN px p
+  ON s.instrument = p.instrument AND s.date >= p.date
+"""
+
+LATEST_RECORD_PER_GROUP_SQL = f"""
+SELECT instrument, date, buying_price FROM (
+  SELECT *, row_number() OVER (PARTITION BY instrument ORDER BY date DESC) AS rn
+  FROM ({COLLAPSED_HISTORY_SQL})) WHERE rn = 1
+"""
+
+PIVOT_INSTRUMENTS_SQL = f"""
+SELECT date,
+""" + ",\n".join(
+    f"  CAST(coalesce(sum({m}) FILTER (WHERE instrument = '{i}'), 0) AS DECIMAL(18,4)) AS {i}_{m}"
+    for i in CORE_INSTRUMENTS for m in ("buy_amount", "paid_amount_in_tl")) + f"""
+FROM ({UNIQUE_LEDGER_SQL}) WHERE instrument IN ('dollar', 'euro', 'gold') GROUP BY date
+"""
+
+REPORTING_WINDOW_SQL = """
+SELECT received_at, CAST(timezone('Europe/Istanbul', received_at) AS DATE) AS local_date,
+       make_date(year(timezone('Europe/Istanbul', received_at)) - 1, 1, 1) AS window_start,
+       CAST(timezone('Europe/Istanbul', received_at) AS DATE) AS window_end
+FROM (SELECT DISTINCT received_at FROM quote_feed)
+"""
