@@ -25,7 +25,7 @@ from html.parser import HTMLParser
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kasa.functions.dates import parse_ymd
@@ -193,14 +193,26 @@ def _first_items(batches):
                             "price_text": pd.Series(texts, dtype="object")})
 
 
+def _spread(pages: DataFrame) -> DataFrame:
+    """Spread pages over all cores before the CPU-bound parse.
+
+    A page table stored in few large files would otherwise be parsed by few
+    tasks.  A fixed partition count (twice the default parallelism) is not
+    coalesced back by adaptive execution.
+    """
+    n = max(2 * pages.sparkSession.sparkContext.defaultParallelism, 1)
+    return pages.repartition(n, "page_id")
+
+
 def extract_table_rows(pages: DataFrame) -> DataFrame:
     """Raw rows of usable yearly-table pages: page_id, row_no, date_text, price_text."""
-    return pages.select("page_id", "html").mapInPandas(_table_rows, ROW_SCHEMA)
+    return _spread(pages.select("page_id", "html")).mapInPandas(_table_rows, ROW_SCHEMA)
 
 
 def extract_first_items(pages: DataFrame) -> DataFrame:
     """Text of the first buying-price item of usable daily-list pages."""
-    return pages.select("page_id", "html", "item_title").mapInPandas(_first_items, ITEM_SCHEMA)
+    return _spread(pages.select("page_id", "html", "item_title")).mapInPandas(
+        _first_items, ITEM_SCHEMA)
 
 
 # --------------------------------------------------------------------------
@@ -224,13 +236,19 @@ def yearly_quotes(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     (quotes: page_id, instrument, fetched_at, row_no, date, buying_price;
     failed: page_id, reason='bad_row').  A page fails whole when any of its
     data rows lacks a cell or has an unreadable date or price.
+
+    The page-level verdict is a window over each page's rows, and the typed
+    rows are checkpointed to reliable storage, so the HTML is parsed once
+    however many outputs use it.
     """
-    rows = clean_table_rows(extract_table_rows(pages))
-    page_bad = rows.groupBy("page_id").agg(F.max(F.col("bad").cast("int")).alias("bad"))
-    failed = page_bad.where(F.col("bad") == 1).select("page_id", F.lit("bad_row").alias("reason"))
-    good_rows = rows.join(failed.select("page_id"), "page_id", "left_anti")
     meta = pages.select("page_id", "instrument", "fetched_at")
-    quotes = good_rows.join(meta, "page_id").select(
+    rows = clean_table_rows(extract_table_rows(pages))
+    flagged = rows.withColumn(
+        "page_bad", F.max(F.col("bad").cast("int")).over(Window.partitionBy("page_id")))
+    flagged = _materialize(flagged.join(meta, "page_id"))
+    failed = (flagged.where(F.col("page_bad") == 1).select("page_id").distinct()
+              .select("page_id", F.lit("bad_row").alias("reason")))
+    quotes = flagged.where(F.col("page_bad") == 0).select(
         "page_id", "instrument", "fetched_at", "row_no", "date", "buying_price")
     return quotes, failed
 
@@ -250,11 +268,24 @@ def daily_quotes(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
                 parse_ymd(F.col("period")).alias("date"), price.alias("buying_price"),
                 F.when(F.col("price_text").isNull(), F.lit("no_item"))
                  .when(price.isNull(), F.lit("bad_value")).alias("reason"))
+    typed = _materialize(typed)
     failed = typed.where(F.col("reason").isNotNull()).select("page_id", "reason")
     quotes = typed.where(F.col("reason").isNull()).drop("reason")
     return quotes, failed
 
 
+def _materialize(df: DataFrame) -> DataFrame:
+    """Cut the lineage after the per-page Python step.
+
+    A reliable checkpoint (written below ``spark.checkpoint.dir``) survives
+    executor loss, unlike a local one, and later actions read the typed rows
+    instead of parsing the pages again.
+    """
+    from kasa.session import checkpoint_root
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def newest_quote(quotes: DataFrame) -> DataFrame:
     """Per instrument and date, the quote of the latest fetch (ties: larger
     page_id, then later row).  Keeps ``fetched_at`` and ``page_id``."""
