@@ -6,6 +6,7 @@ import datetime as dt
 import decimal
 import math
 
+import numpy as np
 import pandas as pd
 
 
@@ -22,6 +23,12 @@ def duckdb_tables(root: str, names) -> "object":
 def _norm(v):
     if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, np.bool_):
+        v = bool(v)
+    elif isinstance(v, np.integer):
+        v = int(v)
+    elif isinstance(v, np.floating):
+        v = float(v)
     if isinstance(v, float) and math.isnan(v):
         return None
     if v is pd.NaT:
@@ -65,8 +72,11 @@ def compare_frames(actual: pd.DataFrame, expected: pd.DataFrame, key, rel_tol=1e
     bad = 0
     for k in set(a) & set(e):
         for c, x, y in zip(cols, a[k], e[k]):
-            if x == y:
-                continue
+            try:
+                if x == y:
+                    continue
+            except TypeError:
+                pass
             if isinstance(x, decimal.Decimal) and isinstance(y, decimal.Decimal):
                 if abs(float(x) - float(y)) <= rel_tol * max(1.0, abs(float(y))):
                     continue
