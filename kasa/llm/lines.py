@@ -154,8 +154,9 @@ def drop_shared_lines(docs: DataFrame) -> DataFrame:
                 "line-keys")
     drops = save(repeated_keys(keys).groupBy("doc_id").agg(F.collect_set("key").alias("_drop")), "line-drops")
     rest = [c for c in docs.columns if c != "text"]
+    # Texts are always joined by a shuffle, so the plan is the same at every size.
     joined = docs.select(F.struct(*rest).alias("_row"), F.col("text").alias("_text"), F.col("doc_id").alias("_id")
-                         ).join(drops.withColumnRenamed("doc_id", "_id"), "_id", "left").drop("_id")
+                         ).join(drops.withColumnRenamed("doc_id", "_id").hint("merge"), "_id", "left").drop("_id")
     row = joined.schema["_row"].dataType.simpleString()
     return map_rows(joined, f"_row {row}, text string, n_lines long, n_dropped long", _without_lines)
 
