@@ -122,7 +122,8 @@ def _links(docs: DataFrame, sets: DataFrame) -> DataFrame:
     pairs = save(banded.join(shared, "band").select(pair.alias("p")).select("p.*").where("a < b").distinct(),
                  "near-pairs")
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = save(docs.select("doc_id", "text").join(wanted, "doc_id"), "near-texts")
+    # Texts are always joined by a shuffle, so the plan is the same at every size.
+    texts = save(docs.select("doc_id", "text").join(wanted.hint("merge"), "doc_id"), "near-texts")
     a = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
     b = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
     return map_rows(pairs.join(b, "b").join(a, "a"), "a long, b long", _verified)
@@ -131,7 +132,7 @@ def _links(docs: DataFrame, sets: DataFrame) -> DataFrame:
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """``docs`` without the near-duplicates of a document with a smaller id."""
     gone = save(near_duplicates(docs).where("doc_id != component_id").select("doc_id").distinct(), "near-copies")
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(gone.hint("merge"), "doc_id", "left_anti").select(docs.columns)
 
 
 def find_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
