@@ -127,6 +127,12 @@ def carry_forward_holdings(spine: DataFrame, prices: DataFrame, totals: DataFram
             .select(*keys, "date", "_rec.*"))
 
 
+def exact(c: Column) -> Column:
+    """A sum of values with room to add or subtract another: two decimal(38,8)
+    would lose their last decimal place."""
+    return c.cast("decimal(36,8)")
+
+
 def zero_if_null(c: Column) -> Column:
     return F.coalesce(c, F.lit(0))
 
@@ -135,7 +141,8 @@ def valuation_columns(price: Column, units: Column, cost: Column) -> list[Column
     """Closing price, units, cost, market value and profit, NULL read as 0.
 
     Units times price is exact: decimal(18,4) by decimal(18,4) is
-    decimal(37,8), widened to decimal(38,8).
+    decimal(37,8), widened to decimal(38,8).  Profit is taken before that
+    widening, which would cost the difference its last decimal place.
     """
     p = zero_if_null(price).cast(PRICE_TYPE)
     u = zero_if_null(units).cast(AMOUNT_TYPE)
@@ -143,4 +150,4 @@ def valuation_columns(price: Column, units: Column, cost: Column) -> list[Column
     value = (u * p).cast(VALUE_TYPE)
     return [p.alias("closing_price"), u.alias("total_buy_amount"),
             c.alias("total_investment_in_tl"), value.alias("total_assets_in_tl"),
-            (value - c).cast(VALUE_TYPE).alias("profit")]
+            (u * p - c).cast(VALUE_TYPE).alias("profit")]

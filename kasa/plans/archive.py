@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from kasa.functions.dates import as_date, days_between
 from kasa.functions.text import normalize_price_text, parse_price, reorder_date_text
 from kasa.plans import ingest as ing
+from kasa.session import new_run_folder
 from kasa.sources import pages as pg
 from kasa.sources import tables
+from kasa.sources.store import TableStore
 
 # Address templates of the two archives.
 YEARLY_URL_PREFIX = "https://kur-arsivi.example/doviz-arsiv/gecmis/"
@@ -23,18 +25,21 @@ class NotFetchable(ValueError):
 
 
 def yearly_page_manifest(spark: SparkSession, root: str, first_year: int = 2016,
-                         last_year: int = 2022, strict: bool = False) -> DataFrame:
+                         last_year: int = 2022, strict: bool = False,
+                         store: TableStore | None = None) -> DataFrame:
     """One page per fetchable yearly-table instrument and year of the range.
 
-    Yearly-table instruments without a slug give no rows; they are logged,
-    and with ``strict`` the request fails naming them.
+    Yearly-table instruments without a slug give no rows; they are written to
+    the table ``not_fetchable`` of ``store``, and with ``strict`` the request
+    fails and says where they are listed.
     """
     ins = tables.instruments(spark, root)
     yearly = ins.where(F.col("layout") == pg.YEARLY)
-    missing = [r.instrument for r in yearly.where(F.col("slug").isNull())
-               .select("instrument").limit(1000).collect()]
-    if missing and strict:
-        raise NotFetchable(f"no yearly slug for {missing}")
+    store = store or TableStore(spark, new_run_folder(spark, "yearly_page_manifest"))
+    missing = store.write("not_fetchable", "01", yearly.where(F.col("slug").isNull()).select(
+        "instrument", F.lit("no yearly slug").alias("reason")))
+    if strict and not missing.isEmpty():
+        raise NotFetchable(f"no yearly slug for the instruments in {store.path('not_fetchable', '01')}")
     years = F.when(F.lit(first_year) <= F.lit(last_year),
                    F.sequence(F.lit(first_year), F.lit(last_year))).otherwise(F.array().cast("array<int>"))
     rows = yearly.where(F.col("slug").isNotNull()).select(

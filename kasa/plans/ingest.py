@@ -49,9 +49,11 @@ def open_store(spark: SparkSession, label: str, store: TableStore | None) -> Tab
     return store or TableStore(spark, new_run_folder(spark, label))
 
 
-def base_history(spark: SparkSession, root: str, store: TableStore) -> DataFrame:
-    """The stored history if one exists, else the collapsed ``daily_rates``."""
-    current = store.read("history")
+def base_history(spark: SparkSession, root: str, store: TableStore, label: str) -> DataFrame:
+    """The newest stored history before step ``label`` if there is one, else the
+    collapsed ``daily_rates``."""
+    current = store.read("history", store.latest("history", before=label)) \
+        if store.latest("history", before=label) else None
     if current is not None:
         return current.select("instrument", "date", "buying_price")
     return hist.collapse_rates(tables.daily_rates(spark, root))
@@ -113,7 +115,7 @@ def _ingest_pages(spark, root, layout, label, store) -> DataFrame:
     store.write("quarantine_pages", label, failed)
     newest = check_quote_columns(
         pg.newest_quote(quotes).select("instrument", "date", "buying_price"))
-    merged = merge(base_history(spark, root, store), newest, KEYS)
+    merged = merge(base_history(spark, root, store, label), newest, KEYS)
     return write_history(store, label, merged)
 
 
@@ -209,12 +211,12 @@ def load_quote_feed(spark: SparkSession, root: str, store: TableStore | None = N
                     label: str = "03-feed") -> DataFrame:
     """Feed batches into staging, quarantine and the price history."""
     store = open_store(spark, "load_quote_feed", store)
-    lines = feed_lines(spark, root)
+    lines = store.write("feed_lines", label, feed_lines(spark, root))
     store.write("quarantine_batches", label, rejected_batches(lines))
     store.write("staging", label, staging_from(lines), partition_by=["instrument"])
     applied = check_quote_columns(
         fd.last_applied(fd.accepted_lines(lines)).select("instrument", "date", "buying_price"))
-    merged = merge(base_history(spark, root, store), applied, KEYS)
+    merged = merge(base_history(spark, root, store, label), applied, KEYS)
     return write_history(store, label, merged)
 
 

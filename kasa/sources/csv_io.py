@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kasa.sources.wildcard import folder_name
+
 HISTORY_SCHEMA = T.StructType([
     T.StructField("instrument", T.StringType()),
     T.StructField("date", T.DateType()),
@@ -26,6 +28,7 @@ _TEXT_LANDING = "date string, buying_price string, instrument string"
 def write_csv_with_header(df: DataFrame, path: str) -> None:
     """CSV with a header line, dates as yyyy-MM-dd, NULL as an empty field."""
     (df.write.mode("overwrite").option("header", True).option("dateFormat", "yyyy-MM-dd")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("nullValue", "").option("emptyValue", "").csv(path))
 
 
@@ -34,24 +37,23 @@ def read_csv_with_header(spark: SparkSession, path: str, schema=HISTORY_SCHEMA)
             .option("dateFormat", "yyyy-MM-dd").csv(path))
 
 
-def landing_uri(base: str, instrument: str) -> str:
-    return f"{base.rstrip('/')}/instrument={instrument}"
-
-
 def write_landing(quotes: DataFrame, base: str) -> DataFrame:
     """Headerless ``date,buying_price`` CSV under one folder per instrument.
 
     One partitioned write lands every instrument in parallel; each
     instrument's folder is replaced (dynamic partition overwrite), other
-    instruments' folders are left alone.  Returns instrument, uri, rows.
+    instruments' folders are left alone.  Returns instrument, uri, rows; the
+    address is that of the folder written, where Spark escapes some characters.
     """
     (quotes.select("instrument", "date", "buying_price").write
      .mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("header", False).option("dateFormat", "yyyy-MM-dd")
      .partitionBy("instrument").csv(base))
     counts = quotes.groupBy("instrument").agg(F.count(F.lit(1)).alias("rows"))
-    uri = F.concat(F.lit(base.rstrip("/") + "/instrument="), F.col("instrument"))
-    return counts.select("instrument", uri.alias("uri"), "rows")
+    landed = (quotes.sparkSession.read.schema(_TEXT_LANDING).csv(base)
+              .select("instrument", folder_name(F.col("_metadata.file_path")).alias("folder")).distinct())
+    uri = F.concat(F.lit(base.rstrip("/") + "/"), F.col("folder"))
+    return counts.join(landed, "instrument").select("instrument", uri.alias("uri"), "rows")
 
 
 def load_landing(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:

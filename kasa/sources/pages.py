@@ -194,14 +194,15 @@ def _first_items(batches):
 
 
 def _spread(pages: DataFrame) -> DataFrame:
-    """Spread pages over all cores before the CPU-bound parse.
+    """Parse pages in the tasks that read them, without moving their bodies.
 
-    A page table stored in few large files would otherwise be parsed by few
-    tasks.  A fixed partition count (twice the default parallelism) is not
-    coalesced back by adaptive execution.
+    Only an archive that is read by fewer tasks than there are cores, such as
+    one small file, is spread over all cores first.
     """
-    n = max(2 * pages.sparkSession.sparkContext.defaultParallelism, 1)
-    return pages.repartition(n, "page_id")
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() >= cores:
+        return pages
+    return pages.repartition(2 * cores, "page_id")
 
 
 def extract_table_rows(pages: DataFrame) -> DataFrame:

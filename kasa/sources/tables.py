@@ -7,6 +7,8 @@ filters applied afterwards are pushed into the Parquet scan by Catalyst.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 TABLES = ("instruments", "price_pages", "daily_rates", "quote_feed", "ledger")
@@ -22,6 +24,22 @@ def read_table(spark: SparkSession, root: str, name: str, *columns: str) -> Data
     return df.select(*columns) if columns else df
 
 
+def fingerprint(spark: SparkSession, root: str, names=TABLES) -> str:
+    """A short digest of the tables' file names, sizes and times of change."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    digest = hashlib.sha256()
+    for name in names:
+        table = path(table_path(root, name))
+        files = table.getFileSystem(conf).listFiles(table, True)
+        found = []
+        while files.hasNext():
+            status = files.next()
+            found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+        digest.update(repr((name, sorted(found))).encode())
+    return digest.hexdigest()[:12]
+
+
 def instruments(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "instruments")
 

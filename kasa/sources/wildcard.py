@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -18,11 +18,14 @@ def scan_prefixed_folders(spark: SparkSession, base: str, prefix: str,
     """
     pattern = f"{base.rstrip('/')}/{prefix}*"
     df = spark.read.schema(schema).parquet(pattern)
-    folder = F.regexp_extract(F.col("_metadata.file_path"),
-                              r"/" + _quote(prefix) + r"([^/]*)/[^/]*$", 1)
-    return df.select(folder.alias(label), *df.columns)
+    suffix = F.substring(folder_name(F.col("_metadata.file_path")), len(prefix) + 1, 2**31 - 1)
+    return df.select(suffix.alias(label), *df.columns)
 
 
-def _quote(text: str) -> str:
-    import re
-    return re.escape(text)
+def folder_name(file_path: Column) -> Column:
+    """Name of the folder that holds a file, from its address.
+
+    Addresses write some characters as ``%`` and two digits; a ``+`` is a ``+``.
+    """
+    written = F.regexp_extract(file_path, r"/([^/]*)/[^/]*$", 1)
+    return F.url_decode(F.replace(written, F.lit("+"), F.lit("%2B")))

@@ -1,9 +1,8 @@
 """Structured Streaming versions of the ingestion jobs.
 
-Each stream applies arriving rows to a stored table from ``foreachBatch``.
-The merge inside a micro-batch is order-independent (every candidate carries
-its own application order and the greatest wins), so the final table does
-not depend on arrival order or micro-batch boundaries, and a replayed
-micro-batch rewrites the same committed version: with the stream checkpoint
-this gives exactly-once results across restarts.
+Each micro-batch stores only what it adds, as a committed version of its own,
+and the current table is put together when it is read.  So nothing stored
+before is rewritten, the result does not depend on arrival order or on where
+micro-batches begin, and a replayed micro-batch replaces its own version: with
+the stream checkpoint this gives exactly-once results across restarts.
 """

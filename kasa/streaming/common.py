@@ -24,12 +24,18 @@ def open_stream_store(spark: SparkSession, label: str, store: TableStore | None)
 
 def table_stream(spark: SparkSession, root: str, name: str,
                  max_files: int | None = None) -> DataFrame:
-    """A file stream over table ``name`` below ``root`` (new files are new rows)."""
-    schema = tables.read_table(spark, root, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """A file stream over table ``name`` below ``root`` (new files are new rows).
+
+    A table is a folder of files or a single file; a file can only be streamed
+    by way of the folder it lies in.
+    """
+    reader = spark.readStream.schema(tables.read_table(spark, root, name).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(root)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(tables.table_path(root, name))
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return reader.parquet(tables.table_path(root, name))
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
 def run_until_caught_up(stream: DataFrame, handler: Callable[[DataFrame, int], None],

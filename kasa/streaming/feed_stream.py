@@ -1,4 +1,10 @@
-"""The quote feed applied continuously to the stored price history."""
+"""The quote feed applied continuously to the stored price history.
+
+Each micro-batch stores only its own lines.  Which deliveries are accepted, and
+which quote wins a day, is decided when the history is read, over all lines seen
+so far: a delivery may arrive in several micro-batches, and one bad line rejects
+it whole, whenever that line comes.
+"""
 
 from __future__ import annotations
 
@@ -14,43 +20,33 @@ from kasa.streaming.common import (BASE_LABEL, batch_label, open_stream_store,
                                    run_until_caught_up, table_stream)
 
 KEYS = ["instrument", "date"]
-_ORDER = "struct<received_at: timestamp, batch_id: bigint, line_no: int>"
 
 
-def apply_feed_batch(prev: DataFrame, feed_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(new history, rejected batches) after applying ``feed_rows``.
+def current_history(store: TableStore) -> DataFrame:
+    """The price history after all feed lines stored so far."""
+    base = store.read("base").select(*KEYS, "buying_price", F.lit(False).alias("fed"))
+    fed = fd.last_applied(fd.accepted_lines(fd.parse_lines(store.read_all("lines")))).select(
+        *KEYS, "buying_price", F.lit(True).alias("fed"))
+    return base.unionByName(fed).groupBy(*KEYS).agg(
+        F.max(F.struct("fed", "buying_price"))["buying_price"].alias("buying_price"))
+
 
-    History rows carry the order of the line that set them (NULL for rows
-    from the stored history); per key the greatest order wins, so applying a
-    batch twice, or batches out of order, gives the same table.
-    """
-    lines = fd.parse_lines(feed_rows)
-    incoming = fd.last_applied(fd.accepted_lines(lines))
-    both = prev.unionByName(incoming)
-    merged = both.groupBy(*KEYS).agg(
-        F.max(F.struct("applied", "buying_price")).alias("w")).select(
-        *KEYS, F.col("w.buying_price").alias("buying_price"), F.col("w.applied").alias("applied"))
-    return merged, rejected_batches(lines)
+def refused_deliveries(store: TableStore) -> DataFrame:
+    """The feed deliveries rejected so far."""
+    return rejected_batches(fd.parse_lines(store.read_all("lines")))
 
 
 def stream_quote_feed_upsert(spark: SparkSession, root: str, store: TableStore | None = None,
-                             checkpoint: str | None = None) -> DataFrame:
+                             checkpoint: str | None = None, max_files: int | None = None) -> DataFrame:
     """Apply the feed as a stream; return the resulting price history."""
     store = open_stream_store(spark, "stream_quote_feed_upsert", store)
-    checkpoint = checkpoint or f"{store.root}/_checkpoint"
-    if store.latest("history") is None:
-        base = hist.collapse_rates(tables.daily_rates(spark, root)).withColumn(
-            "applied", F.lit(None).cast(_ORDER))
-        store.write("history", BASE_LABEL, base)
+    if store.latest("base") is None:
+        store.write("base", BASE_LABEL, hist.collapse_rates(tables.daily_rates(spark, root)))
+        store.write("lines", BASE_LABEL, tables.quote_feed(spark, root).limit(0))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        label = batch_label(batch_id)
-        if store.committed("history", label):
-            return
-        prev = store.read("history", store.latest("history", before=label))
-        merged, rejected = apply_feed_batch(prev, batch)
-        store.write("quarantine_batches", label, rejected)
-        store.write("history", label, merged)
-
-    run_until_caught_up(table_stream(spark, root, "quote_feed"), handle, checkpoint)
-    return store.read("history").select(*KEYS, "buying_price")
+        store.write("lines", batch_label(batch_id), batch)
+
+    run_until_caught_up(table_stream(spark, root, "quote_feed", max_files), handle,
+                        checkpoint or f"{store.root}/_checkpoint")
+    return current_history(store)

@@ -1,30 +1,34 @@
-"""Running holdings per account and instrument as ledger rows arrive."""
+"""Running holdings per account and instrument as ledger rows arrive.
+
+Spark's own streaming state remembers the entries already applied; each
+micro-batch stores only what it adds to the holdings, and reading sums it up.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kasa.sources import tables
 from kasa.sources.store import TableStore
-from kasa.streaming.common import batch_label, open_stream_store, run_until_caught_up, table_stream
+from kasa.streaming.common import (BASE_LABEL, batch_label, open_stream_store,
+                                   run_until_caught_up, table_stream)
 
 KEYS = ["portfolio_id", "instrument"]
-HOLDINGS_SCHEMA = ("portfolio_id bigint, instrument string, buy_amount decimal(38,4), "
-                   "paid_amount_in_tl decimal(38,4), entries bigint, last_recorded_at timestamp")
 
 
-def batch_holdings(new_entries: DataFrame) -> DataFrame:
-    """Holdings deltas of entries not applied before (one row per entry)."""
-    return new_entries.groupBy(*KEYS).agg(
+def added_holdings(entries: DataFrame) -> DataFrame:
+    """What entries that were not applied before add to the holdings."""
+    return entries.groupBy(*KEYS).agg(
         F.sum("buy_amount").cast("decimal(38,4)").alias("buy_amount"),
         F.sum("paid_amount_in_tl").cast("decimal(38,4)").alias("paid_amount_in_tl"),
         F.count(F.lit(1)).alias("entries"),
         F.max("recorded_at").alias("last_recorded_at"))
 
 
-def add_holdings(prev: DataFrame, delta: DataFrame) -> DataFrame:
-    """Stored holdings plus a delta (sums skip NULLs; NULL only if all NULL)."""
-    return prev.unionByName(delta).groupBy(*KEYS).agg(
+def current_holdings(store: TableStore) -> DataFrame:
+    """Holdings after all entries applied so far (NULL amounts add nothing)."""
+    return store.read_all("holdings").groupBy(*KEYS).agg(
         F.sum("buy_amount").cast("decimal(38,4)").alias("buy_amount"),
         F.sum("paid_amount_in_tl").cast("decimal(38,4)").alias("paid_amount_in_tl"),
         F.sum("entries").alias("entries"),
@@ -32,34 +36,20 @@ def add_holdings(prev: DataFrame, delta: DataFrame) -> DataFrame:
 
 
 def stream_ledger_holdings(spark: SparkSession, root: str, store: TableStore | None = None,
-                           checkpoint: str | None = None) -> DataFrame:
+                           checkpoint: str | None = None, max_files: int | None = None) -> DataFrame:
     """Apply the ledger as a stream; return the running holdings.
 
-    Replayed entries are dropped against the table of applied entry ids, so
-    a resent row never counts twice, even across restarts.
+    An entry that is delivered again never counts twice, also after a restart.
     """
     store = open_stream_store(spark, "stream_ledger_holdings", store)
-    checkpoint = checkpoint or f"{store.root}/_checkpoint"
-    applied_root = f"{store.root}/applied_entries"
+    if store.latest("holdings") is None:
+        store.write("holdings", BASE_LABEL, added_holdings(tables.ledger(spark, root).limit(0)))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        label = batch_label(batch_id)
-        if store.committed("holdings", label):
-            return
-        rows = (batch.where(F.col("instrument").isNotNull())
-                .select("entry_id", *KEYS, "buy_amount", "paid_amount_in_tl", "recorded_at")
-                .dropDuplicates(["entry_id"]))
-        prev_label = store.latest("holdings", before=label)
-        if prev_label is not None:
-            # Ids applied by earlier micro-batches; the listing is taken now,
-            # so this batch's own ids (written below) are never in it.
-            seen = spark.read.parquet(applied_root).where(F.col("batch") <= F.lit(batch_id))
-            rows = rows.join(seen.select("entry_id"), "entry_id", "left_anti")
-        rows.select("entry_id").write.mode("overwrite").parquet(
-            f"{applied_root}/batch={batch_id + 1}")
-        prev = (store.read("holdings", prev_label) if prev_label
-                else spark.createDataFrame([], HOLDINGS_SCHEMA))
-        store.write("holdings", label, add_holdings(prev, batch_holdings(rows)))
+        store.write("holdings", batch_label(batch_id), added_holdings(batch))
 
-    run_until_caught_up(table_stream(spark, root, "ledger"), handle, checkpoint)
-    return store.read("holdings")
+    entries = (table_stream(spark, root, "ledger", max_files).where(F.col("instrument").isNotNull())
+               .select("entry_id", *KEYS, "buy_amount", "paid_amount_in_tl", "recorded_at")
+               .dropDuplicates(["entry_id"]))
+    run_until_caught_up(entries, handle, checkpoint or f"{store.root}/_checkpoint")
+    return current_holdings(store)

@@ -1,4 +1,8 @@
-"""Archived pages applied to the stored price history as fetches arrive."""
+"""Archived pages applied to the stored price history as fetches arrive.
+
+Each micro-batch stores only the quotes of its own pages, with the fetch that
+set them; the newest fetch of a day wins when the history is read.
+"""
 
 from __future__ import annotations
 
@@ -16,42 +20,39 @@ KEYS = ["instrument", "date"]
 _ORDER = "struct<fetched_at: timestamp, page_id: bigint>"
 
 
-def apply_page_batch(prev: DataFrame, pages: DataFrame,
-                     instruments: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(new history, failed pages) after applying a batch of fetched pages."""
+def page_quotes(pages: DataFrame, instruments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(newest quote per instrument and date with its fetch, failed pages)."""
     with_layout = pg.with_layout(pages, instruments)
     usable = with_layout.where(pg.is_usable())
     fx, fx_failed = pg.yearly_quotes(usable.where(F.col("layout") == pg.YEARLY))
     gold, gold_failed = pg.daily_quotes(usable.where(F.col("layout") == pg.DAILY))
     newest = pg.newest_quote(fx.unionByName(gold)).select(
-        *KEYS, "buying_price", F.struct("fetched_at", "page_id").alias("applied"))
-    merged = prev.unionByName(newest).groupBy(*KEYS).agg(
-        F.max(F.struct("applied", "buying_price")).alias("w")).select(
-        *KEYS, F.col("w.buying_price").alias("buying_price"), F.col("w.applied").alias("applied"))
+        *KEYS, "buying_price", F.struct("fetched_at", "page_id").cast(_ORDER).alias("applied"))
     generic = pages.select("page_id", pg.failure_reason_generic().alias("reason")) \
         .where(F.col("reason").isNotNull())
-    return merged, generic.unionByName(fx_failed).unionByName(gold_failed)
+    return newest, generic.unionByName(fx_failed).unionByName(gold_failed)
+
+
+def current_history(store: TableStore) -> DataFrame:
+    """The price history after all pages applied so far."""
+    return store.read_all("quotes").groupBy(*KEYS).agg(
+        F.max(F.struct("applied", "buying_price"))["buying_price"].alias("buying_price"))
 
 
 def stream_page_ingest(spark: SparkSession, root: str, store: TableStore | None = None,
-                       checkpoint: str | None = None) -> DataFrame:
+                       checkpoint: str | None = None, max_files: int | None = None) -> DataFrame:
     """Apply the page archive as a stream; return the resulting price history."""
     store = open_stream_store(spark, "stream_page_ingest", store)
-    checkpoint = checkpoint or f"{store.root}/_checkpoint"
     instruments = tables.instruments(spark, root)
-    if store.latest("history") is None:
-        base = hist.collapse_rates(tables.daily_rates(spark, root)).withColumn(
-            "applied", F.lit(None).cast(_ORDER))
-        store.write("history", BASE_LABEL, base)
+    if store.latest("quotes") is None:
+        store.write("quotes", BASE_LABEL, hist.collapse_rates(tables.daily_rates(spark, root)).select(
+            *KEYS, "buying_price", F.lit(None).cast(_ORDER).alias("applied")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        label = batch_label(batch_id)
-        if store.committed("history", label):
-            return
-        prev = store.read("history", store.latest("history", before=label))
-        merged, failed = apply_page_batch(prev, batch, instruments)
-        store.write("quarantine_pages", label, failed)
-        store.write("history", label, merged)
-
-    run_until_caught_up(table_stream(spark, root, "price_pages"), handle, checkpoint)
-    return store.read("history").select(*KEYS, "buying_price")
+        quotes, failed = page_quotes(batch, instruments)
+        store.write("quarantine_pages", batch_label(batch_id), failed)
+        store.write("quotes", batch_label(batch_id), quotes)
+
+    run_until_caught_up(table_stream(spark, root, "price_pages", max_files), handle,
+                        checkpoint or f"{store.root}/_checkpoint")
+    return current_history(store)
