@@ -104,29 +104,55 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     first = F.min(F.struct("doc_id", "bands"))
     sets = save(sketches.where("same is not null").groupBy("same").agg(first.alias("_first"))
                 .select("same", "_first.*"), "shingle-sets")
-    links = save(_links(docs, sets), "near-links")
+    components = _components(docs, sets)
     members = sets.select("same", F.col("doc_id").alias("id"))
-    found = save(members.join(connected_components(links), "id", "left")
+    found = save(members.join(components, "id", "left")
                  .select("same", F.coalesce("component", "id").alias("component_id")), "near-components")
     return (sketches.drop("bands").join(found, "same", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
-def _links(docs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Verified links (a, b) between the first documents of different sets."""
+def _components(docs: DataFrame, sets: DataFrame) -> DataFrame:
+    """(id, component) of the linked documents among the first of each set.
+
+    Every document is compared with the first and last member of its bands.
+    Members of one band that are still in different components are then
+    compared with another member, drawn anew in each pass, until two passes in
+    a row find no further link.
+    """
     banded = sets.select("doc_id", F.explode("bands").alias("band"))
     shared = save(banded.groupBy("band").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
                   .where("low < high"), "near-bands")
+    banded = save(banded.join(shared, "band"), "near-members")
+    # Texts are always joined by a shuffle, so the plan is the same at every size.
+    wanted = banded.select("doc_id").distinct().hint("merge")
+    texts = save(docs.select("doc_id", "text").join(wanted, "doc_id"), "near-texts")
     pair = F.explode(F.array(F.struct(F.col("low").alias("a"), F.col("doc_id").alias("b")),
                              F.struct(F.col("doc_id").alias("a"), F.col("high").alias("b"))))
-    pairs = save(banded.join(shared, "band").select(pair.alias("p")).select("p.*").where("a < b").distinct(),
-                 "near-pairs")
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    # Texts are always joined by a shuffle, so the plan is the same at every size.
-    texts = save(docs.select("doc_id", "text").join(wanted.hint("merge"), "doc_id"), "near-texts")
+    links = _confirmed(banded.select(pair.alias("p")).select("p.*").where("a < b"), texts)
+    components, turn, quiet = connected_components(links), 0, 0
+    while quiet < 2:
+        labelled = save(banded.select("band", F.col("doc_id").alias("id")).join(components, "id", "left")
+                        .select("band", "id", F.coalesce("component", "id").alias("component")), "near-labelled")
+        drawn = F.min_by(F.struct("id", "component"), F.xxhash64("id", "band", F.lit(turn)))
+        picks = save(labelled.groupBy("band").agg(drawn.alias("pick"), F.min("component").alias("_least"),
+                                                  F.max("component").alias("_most"))
+                     .where("_least < _most").select("band", "pick"), "near-picks")
+        apart = labelled.join(picks, "band").where("component != pick.component")
+        more = _confirmed(apart.select(F.least("id", "pick.id").alias("a"), F.greatest("id", "pick.id").alias("b")), texts)
+        turn, quiet = turn + 1, quiet + 1
+        if not more.isEmpty():
+            links, quiet = links.union(more), 0
+            components = connected_components(links)
+    return components
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (a, b) that are similar on their full sets, stored."""
+    pairs = save(pairs.distinct(), "near-pairs")
     a = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
     b = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-    return map_rows(pairs.join(b, "b").join(a, "a"), "a long, b long", _verified)
+    return save(map_rows(pairs.join(b, "b").join(a, "a"), "a long, b long", _verified), "near-links")
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
