@@ -11,22 +11,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     """(id, component) for every end of a link (a, b); the component is its
     smallest id.
 
-    Every node points to the smallest id it knows.  Each pass tells the ends of
-    a link each other's pointer and then follows pointers one step further, so
-    the number of passes grows with the logarithm of the longest path.
-    ``links`` must be a stored table.
+    Every node points to the smallest id it knows.  In each pass it takes the
+    smallest pointer among its own, those of its neighbours and that of the node
+    it points to, so the number of passes grows with the logarithm of the
+    longest path.  ``links`` must be a stored table.
     """
     both = links.select("a", "b").union(links.select("b", "a")).where("a != b").distinct()
     both = save(both.select(F.col("a").alias("id"), F.col("b").alias("other")), "links")
     labels = save(both.groupBy("id").agg(F.least(F.min("other"), F.col("id")).alias("component")), "labels")
     while True:
         names = labels.select(F.col("id").alias("other"), F.col("component").alias("_seen"))
-        heard = save(both.join(names, "other").groupBy("id").agg(F.min("_seen").alias("_seen")), "heard")
-        nearer = save(labels.join(heard, "id").select(
-            "id", F.col("component").alias("_old"), F.least("component", "_seen").alias("component")), "nearer")
-        further = nearer.select(F.col("id").alias("component"), F.col("component").alias("_next"))
-        moved = save(nearer.join(further, "component", "left").select(
-            "id", "_old", F.least("component", F.coalesce("_next", "component")).alias("component")), "labels")
+        heard = both.join(names, "other").groupBy("id").agg(F.min("_seen").alias("_seen"))
+        further = labels.select(F.col("id").alias("component"), F.col("component").alias("_next"))
+        moved = save(labels.join(heard, "id").join(further, "component").select(
+            "id", F.col("component").alias("_old"), F.least("component", "_seen", "_next").alias("component")), "labels")
         labels = moved.drop("_old")
         if moved.where("component != _old").isEmpty():
             return labels

@@ -22,6 +22,8 @@ SHINGLE = 5
 PERCENT = 75
 #: At a similarity of 0.75, a pair agrees on none of the bands once in 500,000.
 BANDS, ROWS = 24, 3
+#: Members of a band drawn in one pass to be compared with those still apart.
+PICKS = 3
 _CELLS = 1 << 17
 
 
@@ -117,8 +119,8 @@ def _components(docs: DataFrame, sets: DataFrame) -> DataFrame:
 
     Every document is compared with the first and last member of its bands.
     Members of one band that are still in different components are then
-    compared with another member, drawn anew in each pass, until two passes in
-    a row find no further link.
+    compared with PICKS other members, drawn anew in each pass, until a pass
+    finds no further link.
     """
     banded = sets.select("doc_id", F.explode("bands").alias("band"))
     shared = save(banded.groupBy("band").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
@@ -130,21 +132,21 @@ def _components(docs: DataFrame, sets: DataFrame) -> DataFrame:
     pair = F.explode(F.array(F.struct(F.col("low").alias("a"), F.col("doc_id").alias("b")),
                              F.struct(F.col("doc_id").alias("a"), F.col("high").alias("b"))))
     links = _confirmed(banded.select(pair.alias("p")).select("p.*").where("a < b"), texts)
-    components, turn, quiet = connected_components(links), 0, 0
-    while quiet < 2:
+    components, turn = connected_components(links), 0
+    while True:
         labelled = save(banded.select("band", F.col("doc_id").alias("id")).join(components, "id", "left")
                         .select("band", "id", F.coalesce("component", "id").alias("component")), "near-labelled")
-        drawn = F.min_by(F.struct("id", "component"), F.xxhash64("id", "band", F.lit(turn)))
-        picks = save(labelled.groupBy("band").agg(drawn.alias("pick"), F.min("component").alias("_least"),
-                                                  F.max("component").alias("_most"))
-                     .where("_least < _most").select("band", "pick"), "near-picks")
+        drawn = [F.min_by(F.struct("id", "component"), F.xxhash64("id", "band", F.lit(turn + k))) for k in range(PICKS)]
+        picks = (labelled.groupBy("band").agg(F.array_distinct(F.array(*drawn)).alias("picks"),
+                                              F.min("component").alias("_least"), F.max("component").alias("_most"))
+                 .where("_least < _most").select("band", F.explode("picks").alias("pick")))
         apart = labelled.join(picks, "band").where("component != pick.component")
         more = _confirmed(apart.select(F.least("id", "pick.id").alias("a"), F.greatest("id", "pick.id").alias("b")), texts)
-        turn, quiet = turn + 1, quiet + 1
-        if not more.isEmpty():
-            links, quiet = links.union(more), 0
-            components = connected_components(links)
-    return components
+        if more.isEmpty():
+            return components
+        # A component is as well described by links to its smallest id.
+        known = components.select(F.col("id").alias("a"), F.col("component").alias("b"))
+        components, turn = connected_components(known.union(more)), turn + PICKS
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
