@@ -120,7 +120,7 @@ def _components(docs: DataFrame, sets: DataFrame) -> DataFrame:
     Every document is compared with the first and last member of its bands.
     Members of one band that are still in different components are then
     compared with PICKS other members, drawn anew in each pass, until a pass
-    finds no further link.
+    finds no further link.  No pair is compared twice.
     """
     banded = sets.select("doc_id", F.explode("bands").alias("band"))
     shared = save(banded.groupBy("band").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
@@ -131,7 +131,8 @@ def _components(docs: DataFrame, sets: DataFrame) -> DataFrame:
     texts = save(docs.select("doc_id", "text").join(wanted, "doc_id"), "near-texts")
     pair = F.explode(F.array(F.struct(F.col("low").alias("a"), F.col("doc_id").alias("b")),
                              F.struct(F.col("doc_id").alias("a"), F.col("high").alias("b"))))
-    links = _confirmed(banded.select(pair.alias("p")).select("p.*").where("a < b"), texts)
+    compared = save(banded.select(pair.alias("p")).select("p.*").where("a < b").distinct(), "near-pairs")
+    links = _confirmed(compared, texts)
     components, turn = connected_components(links), 0
     while True:
         labelled = save(banded.select("band", F.col("doc_id").alias("id")).join(components, "id", "left")
@@ -141,7 +142,10 @@ def _components(docs: DataFrame, sets: DataFrame) -> DataFrame:
                                               F.min("component").alias("_least"), F.max("component").alias("_most"))
                  .where("_least < _most").select("band", F.explode("picks").alias("pick")))
         apart = labelled.join(picks, "band").where("component != pick.component")
-        more = _confirmed(apart.select(F.least("id", "pick.id").alias("a"), F.greatest("id", "pick.id").alias("b")), texts)
+        chosen = apart.select(F.least("id", "pick.id").alias("a"), F.greatest("id", "pick.id").alias("b")).distinct()
+        pairs = save(chosen.join(compared, ["a", "b"], "left_anti"), "near-pairs")
+        compared = compared.union(pairs)
+        more = _confirmed(pairs, texts)
         if more.isEmpty():
             return components
         # A component is as well described by links to its smallest id.
@@ -151,7 +155,6 @@ def _components(docs: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) that are similar on their full sets, stored."""
-    pairs = save(pairs.distinct(), "near-pairs")
     a = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
     b = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
     return save(map_rows(pairs.join(b, "b").join(a, "a"), "a long, b long", _verified), "near-links")
