@@ -4,7 +4,9 @@ A document's set is its distinct five-word shingles.  Two fixed permutations
 give every signature coordinate: the first shuffles the shingles, the second is
 shifted by one place more for each coordinate.  Documents that agree on a band
 of coordinates are compared on their full sets with the band's first and last
-member, and the confirmed links are followed to connected components.
+member, and the confirmed links are followed to connected components.  Members
+of a band that are then still apart are compared wherever they share one of
+their rarest shingles, which similar sets always do.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from kasa.llm.components import connected_components
@@ -22,8 +25,8 @@ SHINGLE = 5
 PERCENT = 75
 #: At a similarity of 0.75, a pair agrees on none of the bands once in 500,000.
 BANDS, ROWS = 24, 3
-#: Members of a band drawn in one pass to be compared with those still apart.
-PICKS = 3
+#: Shingles are counted in this many cells, to tell rare ones from common ones.
+_COUNTED = 1 << 17
 _CELLS = 1 << 17
 
 
@@ -74,6 +77,48 @@ def _sketches():
     return run
 
 
+def _counted(found: np.ndarray) -> np.ndarray:
+    """The cell in which each shingle is counted."""
+    return (found % np.uint64(_COUNTED)).astype(np.int64)
+
+
+def _frequencies(texts: DataFrame) -> np.ndarray:
+    """About how many texts hold a shingle, by its cell."""
+    def run(batches):
+        cells = np.zeros(_COUNTED, np.int64)
+        for batch in batches:
+            for text in text_bytes(batch["text"]):
+                cells[_counted(shingles(text))] += 1
+        yield pa.RecordBatch.from_pydict({"cells": [cells.tobytes()]})
+
+    total = np.zeros(_COUNTED, np.int64)
+    for row in save(texts.select("text").mapInArrow(run, "cells binary"), "shingle-counts").toLocalIterator():
+        total += np.frombuffer(row["cells"], np.int64)
+    return total
+
+
+def _rarest(frequencies: np.ndarray):
+    """Each text's rarest shingles, as many as similar sets need to share one.
+
+    ``rest`` counts the text's shingles from this one on, in the common order.
+    """
+    def make():
+        def run(batch):
+            ids, found, sizes, rests = [], [], [], []
+            for doc, text in zip(batch["doc_id"].to_pylist(), text_bytes(batch["text"])):
+                all_ = shingles(text)
+                size = len(all_)
+                n = size - -(-PERCENT * size // 100) + 1
+                found.append(all_[np.lexsort((all_, frequencies[_counted(all_)]))[:n]])
+                ids.append(np.full(n, doc))
+                sizes.append(np.full(n, size))
+                rests.append(size - np.arange(n))
+            return {"id": np.concatenate(ids), "shingle": np.concatenate(found).view(np.int64),
+                    "size": np.concatenate(sizes), "rest": np.concatenate(rests)}
+        return run
+    return make
+
+
 def _verified():
     known: dict[str, tuple] = {}
 
@@ -118,9 +163,7 @@ def _components(docs: DataFrame, sets: DataFrame) -> DataFrame:
     """(id, component) of the linked documents among the first of each set.
 
     Every document is compared with the first and last member of its bands.
-    Members of one band that are still in different components are then
-    compared with PICKS other members, drawn anew in each pass, until a pass
-    finds no further link.  No pair is compared twice.
+    This gathers most groups, and ``_joined`` finds the links that are left.
     """
     banded = sets.select("doc_id", F.explode("bands").alias("band"))
     shared = save(banded.groupBy("band").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
@@ -131,26 +174,60 @@ def _components(docs: DataFrame, sets: DataFrame) -> DataFrame:
     texts = save(docs.select("doc_id", "text").join(wanted, "doc_id"), "near-texts")
     pair = F.explode(F.array(F.struct(F.col("low").alias("a"), F.col("doc_id").alias("b")),
                              F.struct(F.col("doc_id").alias("a"), F.col("high").alias("b"))))
-    compared = save(banded.select(pair.alias("p")).select("p.*").where("a < b").distinct(), "near-pairs")
-    links = _confirmed(compared, texts)
-    components, turn = connected_components(links), 0
+    pairs = save(banded.select(pair.alias("p")).select("p.*").where("a < b").distinct(), "near-pairs")
+    components = connected_components(_confirmed(pairs, texts))
+    apart = _in_several(banded.select("band", F.col("doc_id").alias("id")), "band", components)
+    apart = apart.select(F.col("id").alias("doc_id")).distinct().hint("merge")
+    return _joined(components, save(texts.join(apart, "doc_id"), "near-apart"), texts)
+
+
+def _in_several(members: DataFrame, bucket: str, components: DataFrame) -> DataFrame:
+    """``members`` of the buckets that hold several components, with their
+    component, stored."""
+    named = save(members.join(components, "id", "left")
+                 .select(*members.columns, F.coalesce("component", "id").alias("component")), "near-named")
+    several = (named.groupBy(bucket).agg(F.min("component").alias("_least"), F.max("component").alias("_most"))
+               .where("_least < _most").select(bucket))
+    return save(named.join(several, bucket), "near-several")
+
+
+def _joined(components: DataFrame, apart: DataFrame, texts: DataFrame) -> DataFrame:
+    """``components`` joined by all links among the documents ``apart``.
+
+    Documents meet in a bucket for each of their rarest shingles.  While that
+    finds links, they are compared with one member of each bucket, drawn anew in
+    each pass, so that large groups are gathered at little cost.  At last all
+    members of a bucket are compared that are still in different components.
+    """
+    rare = save(map_rows(apart, "id long, shingle long, size long, rest long", _rarest(_frequencies(apart))),
+                "near-rare")
+    turn, found = 0, True
     while True:
-        labelled = save(banded.select("band", F.col("doc_id").alias("id")).join(components, "id", "left")
-                        .select("band", "id", F.coalesce("component", "id").alias("component")), "near-labelled")
-        drawn = [F.min_by(F.struct("id", "component"), F.xxhash64("id", "band", F.lit(turn + k))) for k in range(PICKS)]
-        picks = (labelled.groupBy("band").agg(F.array_distinct(F.array(*drawn)).alias("picks"),
-                                              F.min("component").alias("_least"), F.max("component").alias("_most"))
-                 .where("_least < _most").select("band", F.explode("picks").alias("pick")))
-        apart = labelled.join(picks, "band").where("component != pick.component")
-        chosen = apart.select(F.least("id", "pick.id").alias("a"), F.greatest("id", "pick.id").alias("b")).distinct()
-        pairs = save(chosen.join(compared, ["a", "b"], "left_anti"), "near-pairs")
-        compared = compared.union(pairs)
+        members = _in_several(rare.select("id", "shingle", "size", "rest"), "shingle", components)
+        if found:
+            drawn = F.min_by(F.struct(*members.columns), F.xxhash64("id", "shingle", F.lit(turn)))
+            others = members.groupBy("shingle").agg(drawn.alias("_drawn")).select("_drawn.*")
+            one = members
+        else:
+            # Members of a bucket's largest component need no comparison among themselves.
+            largest = members.groupBy("shingle").agg(F.mode("component").alias("_largest"))
+            one, others = members.join(largest, "shingle").where("component != _largest"), members
+        x, y = one.alias("x"), others.alias("y")
+        # All common shingles come after the first one, so the shorter rest bounds their number.
+        enough = ((100 + PERCENT) * F.least("x.rest", "y.rest") >= PERCENT * (F.col("x.size") + F.col("y.size")))
+        pairs = save(x.join(y, (F.col("x.shingle") == F.col("y.shingle"))
+                            & (F.col("x.component") != F.col("y.component")) & enough)
+                     .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct(),
+                     "near-pairs")
         more = _confirmed(pairs, texts)
-        if more.isEmpty():
+        last, found = not found, not more.isEmpty()
+        if found:
+            # A component is as well described by links to its smallest id.
+            known = components.select(F.col("id").alias("a"), F.col("component").alias("b"))
+            components = connected_components(known.union(more))
+        if last:
             return components
-        # A component is as well described by links to its smallest id.
-        known = components.select(F.col("id").alias("a"), F.col("component").alias("b"))
-        components, turn = connected_components(known.union(more)), turn + PICKS
+        rare, turn = members, turn + 1
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:

@@ -95,6 +95,25 @@ def test_near_duplicates(docs, made, none):
     assert near_duplicates.near_duplicates(none).count() == 0
 
 
+def test_near_pairs_among_pages_of_one_template(spark):
+    # Different pages have 67 % in common, the two versions of a page 76 to 79 %.
+    rng = random.Random(6)
+    template = rows.prose(rng, 160)
+    made, expected = [], {}
+    for k in range(0, 8000, 2):
+        own = [f"{k}w{n}" for n in range(40)]
+        made.append((k, f"{template} {' '.join(own)}"))
+        expected[k] = k
+        if k < 800:
+            changed = own[:rng.choice([14, 16])] + [f"{k}c{n}" for n in range(26)]
+            made.append((k + 1, f"{template} {' '.join(changed)}"))
+            expected[k + 1] = k
+    for k in range(0, 40, 2):
+        assert {doc: c for doc, (_, c) in plain.components(made[k:k + 4]).items()} == {k + n: k + n // 2 * 2 for n in range(4)}
+    found = near_duplicates.near_duplicates(spark.createDataFrame(made, "doc_id long, text string").repartition(8))
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == expected
+
+
 def test_components_of_a_long_path(spark):
     links = [(k, k + 1) for k in range(100, 140)] + [(7, 7), (5, 900), (900, 6)]
     found = components.connected_components(spark.createDataFrame(links, "a long, b long"))
