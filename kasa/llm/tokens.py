@@ -28,21 +28,25 @@ def _byte_of_character() -> dict[str, int]:
 class Encoder:
     """Encodes texts with the vocabulary of a ``tokenizers`` JSON file.
 
-    Special tokens' strings in a text are ordinary text.
+    Added tokens' strings in a text, such as an end mark, become their own ids.
     """
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             described = json.load(file)
-        special = {t["content"] for t in described["added_tokens"]}
+        special = {t["content"]: t["id"] for t in described["added_tokens"]}
         byte = _byte_of_character()
         ranks = {bytes(byte[c] for c in token): i
                  for token, i in described["model"]["vocab"].items() if token not in special}
         self._any, self._plain = (
-            tiktoken.Encoding("bytes", pat_str=split, mergeable_ranks=ranks, special_tokens={})
+            tiktoken.Encoding("bytes", pat_str=split, mergeable_ranks=ranks, special_tokens=special)
             for split in (_SPLIT, _PLAIN_SPLIT))
+        self._added = tuple(special)
 
     def encode(self, text: str) -> array:
         """Token ids as unsigned 32-bit numbers."""
         wide = any(w in text for w in _WIDE) or _OTHER_SPACE.search(text)
-        return array("I", (self._any if wide else self._plain).encode_ordinary(text))
+        encoding = self._any if wide else self._plain
+        if any(token in text for token in self._added):
+            return array("I", encoding.encode(text, allowed_special="all"))
+        return array("I", encoding.encode_ordinary(text))

@@ -20,7 +20,6 @@ def vocabulary():
 
 def test_ids_equal_those_of_the_tokenizer(vocabulary):
     tokenizer = Tokenizer.from_file(vocabulary)
-    tokenizer.encode_special_tokens = True
     encoder = Encoder(vocabulary)
     rng = random.Random(2)
     parts = ["don't", " ", "  ", "\n", "\t", " ", "\x85", "\x1c", "12", "a", "É", "!?", "<|endoftext|>", "語"]
