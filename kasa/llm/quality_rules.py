@@ -29,7 +29,8 @@ _CONTINUATION = bytes(range(0x80, 0xC0))
 
 
 def measure(text: bytes) -> tuple[int, ...]:
-    """Words, characters in words, symbols, repeated lines and repeated words.
+    """Words, characters in words, symbols, repeated lines, repeated words and
+    lines with a word.
 
     A word is a run of characters other than ASCII white space; a repeated
     word lies in a window of three words that the text holds more than once.
@@ -47,13 +48,13 @@ def measure(text: bytes) -> tuple[int, ...]:
         for k in range(3):
             inside[again + k] = True
         repeated = int(inside.sum())
-    return len(starts), chars, symbols, len(lines) - len(set(lines)), repeated
+    return len(starts), chars, symbols, len(lines) - len(set(lines)), repeated, len(lines)
 
 
 def _measures():
     def run(batch):
-        rows = np.array([measure(t or b"") for t in text_bytes(batch["text"])], np.int64).reshape(-1, 5)
-        return {"doc_id": batch["doc_id"], "host": batch["host"], **dict(zip(MEASURES, rows.T))}
+        rows = np.array([measure(t or b"") for t in text_bytes(batch["text"])], np.int64).reshape(-1, 6)
+        return {"doc_id": batch["doc_id"], "host": batch["host"], **dict(zip((*MEASURES, "n_lines"), rows.T))}
     return run
 
 
@@ -88,12 +89,12 @@ def judge(docs: DataFrame, host: str = "source") -> DataFrame:
     Repeated rows are judged and counted each.
     """
     measured = save(map_rows(docs.select("doc_id", F.col(host).alias("host"), "text"),
-                             "doc_id long, host string, " + ", ".join(f"{m} long" for m in MEASURES), _measures),
+                             "doc_id long, host string, " + ", ".join(f"{m} long" for m in (*MEASURES, "n_lines")), _measures),
                     "measures")
     base = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     ruled = measured.withColumn("base_failed", base).withColumn(
         "failed", F.col("base_failed") | (F.col("n_symbols") > MAX_SYMBOLS_PER_WORD * F.col("n_words"))
-        | (100 * F.col("n_dup_lines") > MAX_REPEATED_LINES_PERCENT * F.col("n_words")))
+        | (100 * F.col("n_dup_lines") > MAX_REPEATED_LINES_PERCENT * F.col("n_lines")))
     rates = save(host_rates(ruled).select("host", "host_rate"), "host-rates")
     return (ruled.join(rates, "host", "left")
             .withColumn("kept", ~F.col("base_failed") & (F.coalesce("host_rate", F.lit(0.0)) <= MAX_HOST_RATE)))

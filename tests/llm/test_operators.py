@@ -55,6 +55,17 @@ def test_measures_and_host_verdicts(docs, made, none):
     assert quality_rules.judge(none).count() == 0
 
 
+def test_repeated_lines_count_against_their_host(spark):
+    # On one host more than half of the lines repeat, but few of the words.
+    rng = random.Random(5)
+    menu = "home page\nread more\n" * 4
+    made = [(k, (menu if k < 20 else "") + "\n".join(rows.prose(rng, 30) for _ in range(3)), "menus" if k < 20 else "plain")
+            for k in range(40)]
+    judged = quality_rules.judge(spark.createDataFrame(made, "doc_id long, text string, source string")).collect()
+    assert not any(r["base_failed"] for r in judged)
+    assert {r["doc_id"] for r in judged if r["kept"]} == set(range(20, 40))
+
+
 def test_host_rates_shrink_small_hosts(spark):
     counts = {"large": (200, 20), "bad": (200, 190), "tiny": (1, 1), "other": (300, 30)}
     rows_ = [(host, k < bad) for host, (n, bad) in counts.items() for k in range(n)]
