@@ -112,7 +112,8 @@ def repeated_keys(keys: DataFrame) -> DataFrame:
     """The (doc_id, key) pairs to drop, from all distinct pairs.
 
     ``keys`` must be a stored table.  Shards with many probes, such as that of a
-    line which a third of all documents hold, are probed in several groups.
+    line which a third of all documents hold, are probed in as many groups as
+    their own number of probes asks for.
     """
     counted = save(keys.groupBy("key").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("_last"),
                                            F.count("*").alias("n")).where("keeper < _last"), "repeated-lines")
@@ -120,10 +121,12 @@ def repeated_keys(keys: DataFrame) -> DataFrame:
     shard = F.pmod(F.xxhash64("key"), F.lit(shards)).cast("int").alias("shard")
     index = save(counted.select("key", "keeper", "n", shard).groupBy("shard").applyInPandas(_index, INDEX),
                  "line-index")
-    groups = 1 + keys.count() // (shards * SHARD_KEYS)
-    probes = keys.select("doc_id", "key", shard,
-                         F.pmod(F.xxhash64("doc_id", "key"), F.lit(groups)).cast("int").alias("part"))
-    copies = index.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+    parts = save(keys.groupBy(shard).agg((1 + F.floor(F.count("*") / SHARD_KEYS)).cast("int").alias("parts")),
+                 "line-parts")
+    probes = keys.select("doc_id", "key", shard).join(F.broadcast(parts), "shard").select(
+        "doc_id", "key", "shard", F.pmod(F.xxhash64("doc_id", "key"), "parts").cast("int").alias("part"))
+    copies = index.join(F.broadcast(parts), "shard").withColumn(
+        "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
     return (probes.groupBy("shard", "part").cogroup(copies.groupBy("shard", "part"))
             .applyInPandas(_probe, "doc_id long, key long"))
 

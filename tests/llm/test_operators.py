@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from kasa.llm import (components, decontamination, lines, near_duplicates, numbering, personal_data, quality_rules,
                       sharding)
+from kasa.llm.tables import save
 
 
 @pytest.fixture(scope="module")
@@ -39,6 +40,19 @@ def test_shared_lines_stay_in_the_first_document(docs, made, none):
     assert lines.drop_shared_lines(none).count() == 0
 
 
+def test_a_common_line_is_looked_up_in_small_groups(spark, monkeypatch):
+    probe = lines._probe
+
+    def small(probes, index):
+        assert len(probes) < 1000
+        return probe(probes, index)
+    monkeypatch.setattr(lines, "_probe", small)
+    monkeypatch.setattr(lines, "SHARD_KEYS", 500)
+    keys = save(spark.range(6000).selectExpr("id AS doc_id", "explode(array(-1L, id div 2)) AS key"), "keys")
+    found = {(r["doc_id"], r["key"]) for r in lines.repeated_keys(keys).collect()}
+    assert found == {(k, -1) for k in range(1, 6000)} | {(k, k // 2) for k in range(1, 6000, 2)}
+
+
 def test_perfect_hash_numbers_every_key_once():
     import numpy as np
     keys = np.unique(np.random.default_rng(3).integers(0, 2**63, 20_000, dtype=np.uint64))
