@@ -144,12 +144,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     Linked are documents with at least 75 percent of their shingles in common;
     ``component_id`` is the smallest id that links lead to.  Equal sets are
     compared as one, so copies cost nothing more.  A null or empty text, or one
-    of white space, has no shingles and is linked with nothing.
+    of white space, has no shingles and is linked with nothing.  A row without an
+    id gets the component of its copies, if there are any.
     """
     sketches = save(map_rows(docs.select("doc_id", "text"),
                              "doc_id long, n_shingles long, same binary, bands array<long>", _sketches), "sketches")
     first = F.min(F.struct("doc_id", "bands"))
-    sets = save(sketches.where("same is not null").groupBy("same").agg(first.alias("_first"))
+    sets = save(sketches.where("same is not null and doc_id is not null").groupBy("same").agg(first.alias("_first"))
                 .select("same", "_first.*"), "shingle-sets")
     components = _components(docs, sets)
     members = sets.select("same", F.col("doc_id").alias("id"))

@@ -120,6 +120,12 @@ def test_near_duplicates(docs, made, none):
     assert near_duplicates.near_duplicates(none).count() == 0
 
 
+def test_copies_of_a_row_without_id(spark):
+    made = [(None, "one two three four five six"), (4, "one two three four five six"), (9, "One two three four five six")]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {None: 4, 4: 4, 9: 4}
+
+
 def test_near_pairs_among_pages_of_one_template(spark):
     # Different pages have 67 % in common, the two versions of a page 76 to 79 %.
     rng = random.Random(6)
