@@ -3,7 +3,8 @@
 Balanced label propagation: every document starts in a shard given by a hash
 of its id.  In each pass the documents that share a link value look where
 most of their group lies and ask to move there; requests are granted up to
-the free room of the target shard.  Documents without links can lie anywhere
+the free room of the target shard.  A small group that lies only in full shards
+asks for any shard with room.  Documents without links can lie anywhere
 at no cost, so they wait until the end and fill every shard up to its exact
 quota.  Shard sizes (in rows) therefore never differ by more than one.
 """
@@ -15,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from kasa.llm.numbering import number_rows
 from kasa.llm.tables import documents, save
 
-#: Requests for room are granted in this many steps per shard and pass.
+#: Requests for room are granted in this many steps per shard and pass, the
+#: last of them in part.
 _LEVELS = 1024
 
 
@@ -80,31 +82,52 @@ def _propagate(linked: DataFrame, quotas: list[int], passes: int) -> tuple[DataF
         if turn == passes:
             break
         room = [max(0, q - n) for q, n in zip(quotas, load)]
-        best = F.max(F.struct("_here", F.xxhash64("_link", "_shard"), "_shard"))
-        targets = (votes.where(_at(room, "_shard") > 0).groupBy("_link").agg(best.alias("_best"))
-                   .select("_link", F.col("_best._shard").alias("_target"), F.col("_best._here").alias("_there")))
+        free = [s for s in range(shards) if room[s]]
+        if not free:
+            break
+        best = F.max(F.when(_at(room, "_shard") > 0, F.struct("_here", F.xxhash64("_link", "_shard"), "_shard")))
+        other = F.get(_list(free), F.pmod(F.xxhash64("_link", F.lit(turn)), F.lit(len(free))).cast("int")).cast("int")
+        targets = (votes.groupBy("_link", "_size").agg(best.alias("_best"), F.count("*").alias("_parts"))
+                   .where("_parts > 1").where(F.col("_best").isNotNull() | (F.col("_size") <= small))
+                   .select("_link", F.coalesce("_best._shard", other).alias("_target"),
+                           F.col("_best._here").alias("_there")))
         # A small group moves whole; of a large one only the lesser parts move.
         moves = save(votes.join(targets, "_link")
                      .where((F.col("_shard") != F.col("_target"))
                             & ((F.col("_size") <= small) | (F.col("_here") <= F.col("_there"))))
                      .select("_link", "_shard", "_target"), "shard-moves")
         one = F.when(F.col("_size") <= small, F.xxhash64("_link", F.lit(turn)))
-        level = F.pmod(F.coalesce(one, F.xxhash64("doc_id", F.lit(turn))), F.lit(_LEVELS))
-        asked = save(linked.join(moves, ["_link", "_shard"], "left").withColumn("_level", level), "shard-asked")
-        upto = Window.partitionBy("_target").orderBy("_level")
-        granted = (asked.where("_target is not null").groupBy("_target", "_level").agg(F.count("*").alias("_n"))
-                   .withColumn("_sum", F.sum("_n").over(upto)).where(F.col("_sum") <= _at(room, "_target"))
-                   .groupBy("_target").agg(F.max("_level")).collect())
-        if not granted:
+        asked = save(linked.join(moves, ["_link", "_shard"], "left")
+                     .withColumn("_turn", F.coalesce(one, F.xxhash64("doc_id", F.lit(turn))))
+                     .withColumn("_level", F.pmod("_turn", F.lit(_LEVELS))), "shard-asked")
+        whole = _granted(asked.where("_target is not null"), "_level", room)
+        if not whole:
             break
-        last = [-1] * shards
-        for shard, top in granted:
-            last[shard] = top
-        linked = asked.withColumn("_shard", F.when(F.col("_level") <= _at(last, "_target"), F.col("_target"))
-                                  .otherwise(F.col("_shard"))).drop("_target", "_level")
+        last, following, left = [-1] * shards, [-1] * shards, [0] * shards
+        for shard, top, used, after in whole:
+            last[shard] = -1 if top is None else top
+            following[shard] = -1 if after is None else after
+            left[shard] = room[shard] - (used or 0)
+        in_part = F.col("_level") == _at(following, "_target")
+        final = [None] * shards
+        for shard, top, _, _ in _granted(asked.where(in_part), "_turn", left):
+            final[shard] = top
+        moving = (F.col("_level") <= _at(last, "_target")) | (in_part & (F.col("_turn") <= _at(final, "_target")))
+        linked = asked.withColumn("_shard", F.when(moving, F.col("_target")).otherwise(F.col("_shard"))
+                                  ).drop("_target", "_turn", "_level")
     return linked, load
 
 
+def _granted(asked: DataFrame, order: str, room: list[int]) -> list:
+    """(target, last value of ``order`` up to which all requests fit, their
+    number, next value) of every target shard."""
+    upto = Window.partitionBy("_target").orderBy(order)
+    fits = F.col("_sum") <= _at(room, "_target")
+    return (asked.groupBy("_target", order).agg(F.count("*").alias("_n")).withColumn("_sum", F.sum("_n").over(upto))
+            .groupBy("_target").agg(F.max(F.when(fits, F.col(order))), F.max(F.when(fits, F.col("_sum"))),
+                                    F.min(F.when(~fits, F.col(order)))).collect())
+
+
 def shard_documents(spark: SparkSession, root: str, shards: int = 24) -> DataFrame:
     """Deal all documents into shards of equal row counts, equal texts together.
 

@@ -169,6 +169,16 @@ def test_shards_are_even_and_keep_groups(docs, none, shards):
     assert sharding.balanced_shards(none.withColumn("link", F.lit(1)), shards).count() == 0
 
 
+def test_shards_beside_a_group_larger_than_a_shard(spark):
+    # A third of the rows share one link, a tenth come in pairs.
+    link = "CASE WHEN id % 3 = 0 THEN -1 WHEN id < 9000 THEN id div 3 END AS link"
+    found = sharding.balanced_shards(spark.range(60_000).selectExpr("id AS doc_id", link), 24)
+    spread = {r["link"]: r["n"] for r in found.where("link is not null").groupBy("link").agg(
+        F.countDistinct("shard").alias("n")).collect()}
+    assert spread.pop(-1) <= 9
+    assert len(spread) == 3000 and set(spread.values()) == {1}
+
+
 def test_rows_are_numbered_without_gaps(spark):
     df = spark.range(5000).selectExpr("id % 50 AS doc_id", "CASE WHEN id < 4000 THEN 'hot' ELSE 'cold' END AS part")
     numbers = defaultdict(list)
