@@ -112,7 +112,7 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     finite = F.forall("_values", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
     usable = named.where(F.col("vec_id").isNotNull() & finite & F.exists("_values", lambda x: x != 0)).withColumn(
         "_length", F.size("_values"))
-    dealt = tiles(usable, "_length", "vec_id", F.greatest(F.lit(BLOCK_NUMBERS) / F.col("_length"), F.lit(2)))
+    dealt = tiles(usable, ["_length"], "vec_id", F.greatest(F.lit(BLOCK_NUMBERS) / F.col("_length"), F.lit(2)))
     found = save(dealt.groupBy("_tile").applyInArrow(_links(cosine), "vec_id long, n_links long, first long"),
                  "vector-links")
     components = connected_components(found.select(F.col("first").alias("a"), F.col("vec_id").alias("b")))

@@ -1,7 +1,9 @@
 """Straightforward versions of the operators, for small inputs."""
 
 import hashlib
+import math
 import re
+import zlib
 from collections import Counter, defaultdict
 
 SPACE = " \t\n\r\x0b\x0c"
@@ -110,3 +112,54 @@ def personal_data(text):
         (r"\+[0-9][\x20().0-9-]+[0-9]", lambda s: 9 <= len(digits(s)) <= 15)]
     return sorted((m.start(), kind, m.end()) for kind, (pattern, holds) in enumerate(rules)
                   for m in re.finditer(pattern, text) if holds(m[0]))
+
+
+def _paths(ids, links):
+    """{id: smallest id that links lead to}"""
+    parent = {x: x for x in ids}
+
+    def root(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+    for a, b in links:
+        a, b = sorted((root(a), root(b)))
+        parent[b] = a
+    return {x: root(x) for x in parent}
+
+
+def near_vectors(rows, cosine=0.9):
+    """{id: (links, component)}, comparing every pair."""
+    usable = {i: v for i, v in rows if i is not None and v and any(v)
+              and all(x is not None and math.isfinite(x) for x in v)}
+    links = [(a, b) for a in usable for b in usable if a < b and len(usable[a]) == len(usable[b])
+             and math.sumprod(usable[a], usable[b]) >= cosine * math.hypot(*usable[a]) * math.hypot(*usable[b])]
+    n = Counter(x for link in links for x in link)
+    return {i: (n[i], c) for i, c in _paths({i for i, _ in rows}, links).items()}
+
+
+def spellings(docs, shortest=7, damaged=31, times=10):
+    """{word: (form, root, n, near words, n of form)}"""
+    n = Counter()
+    for doc, text in docs:
+        for word in map(lower, re.findall("[A-Za-z\u00C0-\u00FF]+", text or "")):
+            h = zlib.crc32(f"{'' if doc is None else doc}:{word}".encode())
+            if h % damaged == 0:
+                word = word[:h % len(word)] + word[h % len(word) + 1:]
+            n[word] += len(word) >= shortest
+    return variants({w: k for w, k in n.items() if k > 1}, times)
+
+
+def variants(n, times=10):
+    def one_edit(a, b):
+        a, b = sorted((a, b), key=len)
+        if len(a) == len(b):
+            return sum(x != y for x, y in zip(a, b)) == 1
+        return len(b) == len(a) + 1 and any(b[:k] + b[k + 1:] == a for k in range(len(b)))
+    near = {w: [v for v in n if abs(len(v) - len(w)) < 2 and one_edit(v, w)] for w in n}
+    best = {w: min(vs, key=lambda v: (-n[v], v)) for w, vs in near.items() if vs}
+    form = {w: v for w, v in best.items() if n[v] >= times * n[w]}
+
+    def last(w):
+        return last(form[w]) if w in form else w
+    return {w: (form.get(w), last(w), n[w], len(near[w]), n.get(form.get(w))) for w in n}
