@@ -14,8 +14,7 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from kasa.llm.components import connected_components
 from kasa.llm.tables import documents, map_rows, save, text_bytes
@@ -25,8 +24,6 @@ SHINGLE = 5
 PERCENT = 75
 #: At a similarity of 0.75, a pair agrees on none of the bands once in 500,000.
 BANDS, ROWS = 24, 3
-#: Shingles are counted in this many cells, to tell rare ones from common ones.
-_COUNTED = 1 << 17
 _CELLS = 1 << 17
 
 
@@ -77,46 +74,29 @@ def _sketches():
     return run
 
 
-def _counted(found: np.ndarray) -> np.ndarray:
-    """The cell in which each shingle is counted."""
-    return (found % np.uint64(_COUNTED)).astype(np.int64)
-
-
-def _frequencies(texts: DataFrame) -> np.ndarray:
-    """About how many texts hold a shingle, by its cell."""
-    def run(batches):
-        cells = np.zeros(_COUNTED, np.int64)
-        for batch in batches:
-            for text in text_bytes(batch["text"]):
-                cells[_counted(shingles(text))] += 1
-        yield pa.RecordBatch.from_pydict({"cells": [cells.tobytes()]})
-
-    total = np.zeros(_COUNTED, np.int64)
-    for row in save(texts.select("text").mapInArrow(run, "cells binary"), "shingle-counts").toLocalIterator():
-        total += np.frombuffer(row["cells"], np.int64)
-    return total
+def _held():
+    def run(batch):
+        found = [shingles(text) for text in text_bytes(batch["text"])]
+        sizes = [len(x) for x in found]
+        return {"id": np.repeat(batch["doc_id"].to_numpy(), sizes), "size": np.repeat(sizes, sizes),
+                "shingle": np.concatenate(found).view(np.int64)}
+    return run
 
 
-def _rarest(frequencies: np.ndarray):
-    """Each text's rarest shingles, as many as similar sets need to share one.
+def _rarest(texts: DataFrame) -> DataFrame:
+    """(id, shingle, size, rest) of each text's rarest shingles, as many as two
+    similar sets need to share one.
 
-    ``rest`` counts the text's shingles from this one on, in the common order.
+    Shingles are ordered by the number of ``texts`` that hold them, then by value.
+    Those that no other text holds come first and are left out, since nothing
+    meets there.  ``rest`` counts the text's shingles from this one on.
     """
-    def make():
-        def run(batch):
-            ids, found, sizes, rests = [], [], [], []
-            for doc, text in zip(batch["doc_id"].to_pylist(), text_bytes(batch["text"])):
-                all_ = shingles(text)
-                size = len(all_)
-                n = size - -(-PERCENT * size // 100) + 1
-                found.append(all_[np.lexsort((all_, frequencies[_counted(all_)]))[:n]])
-                ids.append(np.full(n, doc))
-                sizes.append(np.full(n, size))
-                rests.append(size - np.arange(n))
-            return {"id": np.concatenate(ids), "shingle": np.concatenate(found).view(np.int64),
-                    "size": np.concatenate(sizes), "rest": np.concatenate(rests)}
-        return run
-    return make
+    held = save(map_rows(texts.select("doc_id", "text"), "id long, size long, shingle long", _held), "near-shingles")
+    shared = save(held.groupBy("shingle").agg(F.count("*").alias("_n")).where("_n > 1"), "near-shared")
+    own = Window.partitionBy("id")
+    placed = held.join(shared, "shingle").select(
+        "id", "shingle", "size", (F.count("*").over(own) - F.row_number().over(own.orderBy("_n", "shingle")) + 1).alias("rest"))
+    return save(placed.where(100 * F.col("rest") >= PERCENT * F.col("size")), "near-rare")
 
 
 def _verified():
@@ -200,9 +180,7 @@ def _joined(components: DataFrame, apart: DataFrame, texts: DataFrame) -> DataFr
     each pass, so that large groups are gathered at little cost.  At last all
     members of a bucket are compared that are still in different components.
     """
-    rare = save(map_rows(apart, "id long, shingle long, size long, rest long", _rarest(_frequencies(apart))),
-                "near-rare")
-    turn, found = 0, True
+    rare, turn, found = _rarest(apart), 0, True
     while True:
         members = _in_several(rare.select("id", "shingle", "size", "rest"), "shingle", components)
         if found:
