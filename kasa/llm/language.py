@@ -46,8 +46,13 @@ def _words(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def train(sample: list[tuple[bytes, str]]) -> dict:
-    """Trigram scores and scripts of each language in (text, language) pairs."""
+    """Trigram scores and scripts of each language in (text, language) pairs.
+
+    Without any pair the model knows no language, and every text is ``und``.
+    """
     names = sorted({language for _, language in sample})
+    if not names:
+        return {"names": names}
     counts = np.full((len(names), _CELLS), 0.5)
     scripts = np.zeros((len(names), len(SCRIPTS) + 1))
     for text, language in sample:
@@ -100,6 +105,8 @@ def best_path(scores: np.ndarray, penalty: float = SWITCH_PENALTY) -> np.ndarray
 
 def label_spans(model: dict, text: bytes) -> list[tuple[int, int, str]]:
     """Stretches of one language as (start byte, end byte, language)."""
+    if not model["names"]:
+        return []
     starts, ends, scores = word_scores(model, text)
     if not len(starts):
         return []
@@ -135,7 +142,8 @@ def identify(docs: DataFrame, model: dict) -> DataFrame:
     """For every row, the language of most of its text (``lang_pred``), that
     language's share (``score``) and all stretches (``spans``, in UTF-8 bytes).
 
-    A null text or one without letters is ``und`` with score 0.
+    A null text or one without letters is ``und`` with score 0, and so is every
+    text if ``model`` was trained without any language.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return map_rows(docs.select("doc_id", "text"), "doc_id long, lang_pred string, score double, "

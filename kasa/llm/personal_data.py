@@ -32,7 +32,7 @@ NAMES = frozenset("""account api_key apikey auth credential iban key passcode pa
 _DIGIT = re.compile("[0-9]")
 _TOKEN = re.compile(r"[A-Za-z0-9_]++")
 _BEFORE = re.compile(r"([A-Za-z_]+)([\s\"':=]*)$")
-_MIN_TOKEN, _MAX_TOKEN = 8, 512
+_MIN_TOKEN = 8
 _LABELERS = 3
 
 SPANS = "array<struct<start:long,kind:int,end:long>>"
@@ -82,11 +82,11 @@ def candidates(text: str, taken: list[tuple[int, int, int]]) -> list[tuple[int,
     starts = [a for a, _, _ in taken]
     reach = list(accumulate((b for _, _, b in taken), max))
     while digit := _DIGIT.search(text, at):
-        before = text[max(at, digit.start() - _MAX_TOKEN):digit.start()]
+        before = text[at:digit.start()]
         start = digit.start() - len(before) + len(before.rstrip(_LOCAL[:62] + "_"))
         at = _TOKEN.match(text, digit.start()).end()
         before_end = bisect_left(starts, at)
-        if not _MIN_TOKEN <= at - start <= _MAX_TOKEN or before_end and reach[before_end - 1] > start:
+        if at - start < _MIN_TOKEN or before_end and reach[before_end - 1] > start:
             continue
         word = text[start:at]
         digits = sum(c.isdigit() for c in word)
@@ -149,7 +149,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """(doc_id, base, added) for every row: spans as (start, kind, end) in
     characters, end exclusive, ``kind`` counting KINDS from 0.
 
-    A null text is empty.  All candidates of all texts take part in the votes.
+    A null text is empty, texts and words of any length are searched whole, and
+    repeated rows get equal results.  All candidates of all texts take part in the
+    votes.
     """
     found = save(map_rows(docs.select("doc_id", "text"), f"doc_id long, base {SPANS}, more {CANDIDATES}", _find),
                  "personal-data")

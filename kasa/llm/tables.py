@@ -5,14 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from kasa.session import new_run_folder
 from kasa.sources.tables import read_table
 
-#: Texts longer than this are left out of training samples (never of scoring),
-#: so that a sample of n rows has a known size.
-MAX_TRAINING_CHARS = 40_000
+#: Bytes of text in a training sample at most, so that it fits beside a model.
+TRAINING_BYTES = 128 << 20
 
 
 def save(df: DataFrame, label: str) -> DataFrame:
@@ -69,13 +68,18 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -
     """At most ``rows`` labelled texts in a repeatable pseudo-random order.
 
     ``labels`` holds (doc_id, ``label``).  The ids are drawn first, from the
-    narrow table, and only their texts are then read.  Null texts, null labels
-    and texts over MAX_TRAINING_CHARS are passed over, so the sample takes at
-    most ``rows`` x MAX_TRAINING_CHARS characters.
+    narrow table, then as many of them as TRAINING_BYTES allow, and only their
+    texts are read.  Texts of any length take part; null texts and null labels
+    are passed over.
     """
     drawn = (labels.where(F.col(label).isNotNull()).select("doc_id", F.col(label).alias("_label"))
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
-    texts = (docs.select("doc_id", "text").where(F.length("text") <= MAX_TRAINING_CHARS)
-             .join(F.broadcast(drawn), "doc_id"))
+    sized = docs.select("doc_id", F.octet_length("text").cast("long").alias("_bytes")).where(
+        f"_bytes <= {TRAINING_BYTES}").join(F.broadcast(drawn), "doc_id")
+    # One window over the drawn rows, of which there are never more than ``rows``.
+    so_far = Window.orderBy(F.xxhash64("doc_id"), "doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    fitting = sized.withColumn("_sum", F.sum("_bytes").over(so_far)).where(f"_sum <= {TRAINING_BYTES}")
+    chosen = fitting.select("doc_id", "_label").distinct()
+    texts = docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id")
     found = texts.orderBy(F.xxhash64("doc_id"), "doc_id", "text", "_label").limit(rows).toArrow()
     return list(zip(text_bytes(found["text"].combine_chunks()), found["_label"].to_pylist()))

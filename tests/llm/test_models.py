@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 import rows
 
-from kasa.llm import language, quality, toxicity
+from kasa.llm import language, quality, tables, toxicity
 
 
 def test_toxicity_finds_words_it_has_learnt():
@@ -83,6 +83,23 @@ def test_languages_of_mixed_texts(spark):
     assert found[6]["lang_pred"] in rows.SYLLABLES and 0 <= found[6]["score"] <= 1
 
 
+def test_no_language_is_known(spark):
+    docs = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id long, text string")
+    found = language.identify(docs, language.train([])).collect()
+    assert [(r["lang_pred"], r["score"], r["spans"]) for r in found] == [("und", 0.0, [])] * 2
+
+
+def test_training_samples_are_bounded_by_their_bytes(spark, monkeypatch):
+    docs = spark.createDataFrame([(k, "x" * (200_000 if k == 3 else 100)) for k in range(50)] + [(99, None)],
+                                 "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "CASE WHEN doc_id != 7 THEN 1 END AS good")
+    assert max(len(t) for t, _ in tables.training_sample(docs, labels, "good", 60)) == 200_000
+    assert len(tables.training_sample(docs, labels, "good", 60)) == 49
+    monkeypatch.setattr(tables, "TRAINING_BYTES", 1050)
+    assert len(tables.training_sample(docs, labels, "good", 60)) == 10
+    assert len(tables.training_sample(docs, labels, "good", 4)) <= 4
+
+
 @pytest.mark.parametrize("job", [toxicity.score_documents, quality.score_documents, language.identify_documents])
 def test_jobs_score_every_document(spark, data_dir, job):
     root = os.path.join(data_dir, "sf0.001")

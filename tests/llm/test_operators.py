@@ -187,6 +187,12 @@ def test_rows_are_numbered_without_gaps(spark):
     assert {k: sorted(v) for k, v in numbers.items()} == {"hot": list(range(4000)), "cold": list(range(1000))}
 
 
+def test_long_credentials_are_candidates():
+    # The credential is made up for the test.
+    text = "words 12 " + "token=" + "ab1" * 2000 + " more"
+    assert [(a, b) for a, _, b, _ in personal_data.candidates(text, [])] == [(15, 6015)]
+
+
 def test_fixed_patterns_match_their_definition(made):
     rng = random.Random(4)
     parts = ["a.b@c.d", "@", ".", "1.2.3.4", "256.1.1.1", "+1 (222) 555-0100", "4111 1111 1111 1111", " ", "-", "x", "é",
