@@ -23,8 +23,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep lines that several documents share only in the first of them."""
-    kept = lines.drop_shared_lines(docs)
+    """Keep lines that several documents share only in the first of them, and
+    drop documents of which no word is left."""
+    kept = lines.drop_shared_lines(docs).where(~((F.col("n_dropped") > 0) & ~F.col("text").rlike(r"[^\x20\x09-\x0D]")))
     return kept.select([F.col("text") if c == "text" else F.col(f"_row.{c}") for c in docs.columns])
 
 
