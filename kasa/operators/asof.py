@@ -15,7 +15,8 @@ per calendar day however large the ledger is.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import datetime as dt
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -151,3 +152,44 @@ def valuation_columns(price: Column, units: Column, cost: Column) -> list[Column
     return [p.alias("closing_price"), u.alias("total_buy_amount"),
             c.alias("total_investment_in_tl"), value.alias("total_assets_in_tl"),
             (u * p - c).cast(VALUE_TYPE).alias("profit")]
+
+
+def latest_known(asked: DataFrame, records: DataFrame, seen: str, loaded: str,
+                 value: str, key: str = "instrument") -> DataFrame:
+    """The newest record dated on or before a day that was loaded by a given time.
+
+    ``asked``: distinct rows of ``key``, date and ``seen``.  ``records``: ``key``,
+    date, ``loaded``, ``value``.  Adds the record as ``known`` (date, ``loaded``,
+    has_value, ``value``), NULL if there was none.  Among records of one date the
+    latest loaded wins, then the larger value, NULL lowest.
+
+    Two conditions on two times can't be met by one sorted window, and a join on
+    both grows with the square of the history.  The days up to a given one are
+    therefore put together from blocks of 1, 2, 4, ... days, at most one of each
+    size.  Within a block only the load time is left to compare, so a running
+    maximum serves.  A record lies in one block of each size, about twelve for
+    ten years of days.
+    """
+    first, last = records.agg(F.min("date"), F.max("date")).first()
+    first, last = first or dt.date(1970, 1, 1), last or dt.date(1970, 1, 1)
+    sizes = range(((last - first).days + 1).bit_length())
+
+    def blocks(number: Column, in_use: Callable[[int], Column], shift: int) -> Column:
+        found = [F.when(in_use(k), F.struct(F.lit(k).alias("size"), (F.shiftright(number, k) - shift).alias("block")))
+                 for k in sizes]
+        return F.explode(F.array_compact(F.array(*found)))
+
+    day = F.date_diff(F.least("date", F.lit(last)), F.lit(first))
+    record = F.struct("date", loaded, F.col(value).isNotNull().alias("has_value"), value)
+    known = records.select(key, F.col(loaded).alias("_at"), F.lit(0).alias("_kind"), record.alias("_record"),
+                           F.lit(None).cast("date").alias("date"), blocks(day, lambda k: F.lit(True), 0).alias("_in"))
+    # The days before number n are, for every bit of n, the block that ends there.
+    end = F.greatest(day + 1, F.lit(0))
+    wanted = asked.select(key, F.col(seen).alias("_at"), F.lit(1).alias("_kind"),
+                          F.lit(None).cast(known.schema["_record"].dataType).alias("_record"), "date",
+                          blocks(end, lambda k: F.shiftright(end, k) % 2 == 1, 1).alias("_in"))
+    by_time = (Window.partitionBy(key, "_in").orderBy("_at", "_kind")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    found = (known.unionByName(wanted).withColumn("known", F.max("_record").over(by_time)).where("_kind = 1")
+             .groupBy(key, "date", F.col("_at").alias(seen)).agg(F.max("known").alias("known")))
+    return asked.select(key, "date", seen).join(found, [key, "date", seen], "left")
