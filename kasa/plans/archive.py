@@ -87,9 +87,8 @@ def extract_price_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def extract_first_price(spark: SparkSession, root: str) -> DataFrame:
     """Text of the first buying-price item of every usable daily-list page."""
-    pages = ing.usable_pages(spark, root, pg.DAILY)
-    items = pg.extract_first_items(pages)
-    return items.join(pages.select("page_id", "instrument", "period"), "page_id").select(
+    items = pg.extract_first_items(ing.usable_pages(spark, root, pg.DAILY), "instrument", "period")
+    return items.select(
         "page_id", "instrument", F.to_date("period").alias("date"), "price_text")
 
 

@@ -8,15 +8,19 @@ version of a stored table (see ``kasa.sources.store``).
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kasa.functions.dates import as_date
 from kasa.operators import history as hist
 from kasa.operators.upsert import merge
 from kasa.session import new_run_folder
+from kasa.sources import csv_io
 from kasa.sources import feed as fd
 from kasa.sources import pages as pg
 from kasa.sources import tables
@@ -65,6 +69,18 @@ def write_history(store: TableStore, label: str, history: DataFrame) -> DataFram
     return written
 
 
+def apply_in_order(history: DataFrame, steps: list[DataFrame]) -> DataFrame:
+    """``history`` after the quotes of all ``steps``, later ones winning.
+
+    However many steps there are, one aggregation puts the result together; each
+    table holds at most one row per instrument and date.
+    """
+    numbered = [df.select(*KEYS, F.struct(F.lit(k).alias("step"), "buying_price").alias("_quote"))
+                for k, df in enumerate([history, *steps])]
+    return reduce(DataFrame.unionByName, numbered).groupBy(*KEYS).agg(
+        F.max("_quote")["buying_price"].alias("buying_price"))
+
+
 # --------------------------------------------------------------------------
 # Pages.
 
@@ -109,14 +125,18 @@ def quarantine_bad_pages(spark: SparkSession, root: str) -> DataFrame:
     return generic.unionByName(specific.select("page_id", "instrument", "period", "reason"))
 
 
-def _ingest_pages(spark, root, layout, label, store) -> DataFrame:
-    store = open_store(spark, label, store)
+def stage_pages(spark: SparkSession, root: str, layout: str, store: TableStore, label: str) -> DataFrame:
+    """Store the newest quotes of one layout's pages; quarantine the pages that fail."""
     quotes, failed = page_quotes(spark, root, layout)
     store.write("quarantine_pages", label, failed)
-    newest = check_quote_columns(
-        pg.newest_quote(quotes).select("instrument", "date", "buying_price"))
-    merged = merge(base_history(spark, root, store, label), newest, KEYS)
-    return write_history(store, label, merged)
+    return store.write("quotes", label, check_quote_columns(
+        pg.newest_quote(quotes).select("instrument", "date", "buying_price")))
+
+
+def _ingest_pages(spark, root, layout, label, store) -> DataFrame:
+    store = open_store(spark, label, store)
+    quotes = stage_pages(spark, root, layout, store, label)
+    return write_history(store, label, merge(base_history(spark, root, store, label), quotes, KEYS))
 
 
 def ingest_fx_rates(spark: SparkSession, root: str, store: TableStore | None = None,
@@ -131,6 +151,51 @@ def ingest_gold_rates(spark: SparkSession, root: str, store: TableStore | None =
     return _ingest_pages(spark, root, pg.DAILY, label, store)
 
 
+def chosen_pages(spark: SparkSession, root: str, year: int, start_date, end_date) -> DataFrame:
+    """Yearly-table pages of ``year`` and daily-list pages from ``start_date`` to
+    ``end_date``, both inclusive, with their layout.
+
+    Periods are ISO texts, so both conditions are plain comparisons that reach the
+    scan: bodies of other pages are not read where files or row groups can be
+    skipped.
+    """
+    yearly = F.col("period") == str(year)
+    daily = F.col("period").between(as_date(start_date).isoformat(), as_date(end_date).isoformat())
+    pages = pg.with_layout(tables.price_pages(spark, root).where(yearly | daily), tables.instruments(spark, root))
+    return pages.where(((F.col("layout") == pg.YEARLY) & yearly) | ((F.col("layout") == pg.DAILY) & daily))
+
+
+def ingest_page_range(spark: SparkSession, root: str, year: int = 2022, start_date=dt.date(2021, 9, 25),
+                      end_date=dt.date(2022, 1, 8), store: TableStore | None = None) -> DataFrame:
+    """Only the chosen archive pages into the price history, by way of landing files.
+
+    Failed pages are quarantined; each instrument's quotes are landed as
+    headerless CSV, loaded by position into an empty staging table and merged
+    into the history.  An instrument with a bad value fails its load whole and
+    is listed in ``load_failures``.  ``staged_rows`` keeps the number of rows
+    loaded per instrument.  Running again replaces landing and staging and
+    changes nothing.
+    """
+    store = open_store(spark, "ingest_page_range", store)
+    label = f"range-{year}-{as_date(start_date)}-{as_date(end_date)}"
+    pages = chosen_pages(spark, root, year, start_date, end_date)
+    usable = pages.where(pg.is_usable())
+    fx, fx_failed = pg.yearly_quotes(usable.where(F.col("layout") == pg.YEARLY))
+    gold, gold_failed = pg.daily_quotes(usable.where(F.col("layout") == pg.DAILY))
+    unusable = pages.select("page_id", pg.failure_reason_generic().alias("reason")).where("reason IS NOT NULL")
+    store.write("quarantine_pages", label, unusable.unionByName(fx_failed).unionByName(gold_failed))
+    quotes = pg.newest_quote(fx.unionByName(gold)).select("instrument", "date", "buying_price")
+
+    landing = f"{store.root}/landing/{label}"
+    csv_io.write_landing(check_quote_columns(quotes), landing, replace_all=True)
+    good, failed = csv_io.load_landing(spark, landing)
+    store.write("load_failures", label, failed)
+    staged = store.write("staging", label, good)
+    counts = store.write("staged_rows", label, staged.groupBy("instrument").agg(F.count(F.lit(1)).alias("rows")))
+    log.info("%s: %s rows staged", label, counts.agg(F.sum("rows")).first()[0] or 0)
+    return write_history(store, label, merge(base_history(spark, root, store, label), staged, KEYS))
+
+
 def latest_page_fetch(spark: SparkSession, root: str) -> DataFrame:
     """Per instrument and period, the newest usable fetch and the fetch count."""
     pages = tables.price_pages(spark, root).select(
@@ -207,17 +272,21 @@ def refresh_staging(spark: SparkSession, root: str, store: TableStore | None = N
         "instrument", "batch_id", "line_no", "date", "buying_price")
 
 
+def stage_feed(spark: SparkSession, root: str, store: TableStore, label: str) -> DataFrame:
+    """Store the quotes of accepted feed batches, with staging and quarantine."""
+    lines = store.write("feed_lines", label, feed_lines(spark, root))
+    store.write("quarantine_batches", label, rejected_batches(lines))
+    store.write("staging", label, staging_from(lines), partition_by=["instrument"])
+    return store.write("quotes", label, check_quote_columns(
+        fd.last_applied(fd.accepted_lines(lines)).select("instrument", "date", "buying_price")))
+
+
 def load_quote_feed(spark: SparkSession, root: str, store: TableStore | None = None,
                     label: str = "03-feed") -> DataFrame:
     """Feed batches into staging, quarantine and the price history."""
     store = open_store(spark, "load_quote_feed", store)
-    lines = store.write("feed_lines", label, feed_lines(spark, root))
-    store.write("quarantine_batches", label, rejected_batches(lines))
-    store.write("staging", label, staging_from(lines), partition_by=["instrument"])
-    applied = check_quote_columns(
-        fd.last_applied(fd.accepted_lines(lines)).select("instrument", "date", "buying_price"))
-    merged = merge(base_history(spark, root, store, label), applied, KEYS)
-    return write_history(store, label, merged)
+    quotes = stage_feed(spark, root, store, label)
+    return write_history(store, label, merge(base_history(spark, root, store, label), quotes, KEYS))
 
 
 def batch_min_date(spark: SparkSession, root: str) -> DataFrame:

@@ -37,16 +37,16 @@ def read_csv_with_header(spark: SparkSession, path: str, schema=HISTORY_SCHEMA)
             .option("dateFormat", "yyyy-MM-dd").csv(path))
 
 
-def write_landing(quotes: DataFrame, base: str) -> DataFrame:
+def write_landing(quotes: DataFrame, base: str, replace_all: bool = False) -> DataFrame:
     """Headerless ``date,buying_price`` CSV under one folder per instrument.
 
     One partitioned write lands every instrument in parallel; each
     instrument's folder is replaced (dynamic partition overwrite), other
-    instruments' folders are left alone.  Returns instrument, uri, rows; the
+    instruments' folders are left alone, unless ``replace_all``.  Returns instrument, uri, rows; the
     address is that of the folder written, where Spark escapes some characters.
     """
     (quotes.select("instrument", "date", "buying_price").write
-     .mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .mode("overwrite").option("partitionOverwriteMode", "static" if replace_all else "dynamic")
      .option("header", False).option("dateFormat", "yyyy-MM-dd")
      .partitionBy("instrument").csv(base))
     counts = quotes.groupBy("instrument").agg(F.count(F.lit(1)).alias("rows"))

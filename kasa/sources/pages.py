@@ -21,6 +21,7 @@ rows, cleaning, casting, choosing the newest fetch) is native Spark.
 from __future__ import annotations
 
 import sys
+from collections.abc import Sequence
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -160,22 +161,28 @@ class _FirstItem(HTMLParser):
             self.text += data
 
 
+def _carry(out: pd.DataFrame, pdf: pd.DataFrame, at: list[int]) -> pd.DataFrame:
+    """``out`` with the other columns of the page that each row comes from."""
+    for name in pdf.columns.difference(["page_id", "html", "item_title"]):
+        out[name] = pdf[name].take(at).array
+    return out
+
+
 def _table_rows(batches):
     for pdf in batches:
-        out_id, out_no, out_date, out_price = [], [], [], []
-        for page_id, html in zip(pdf["page_id"], pdf["html"]):
+        at, numbers, dates, prices = [], [], [], []
+        for k, html in enumerate(pdf["html"]):
             parser = _TableRows()
             parser.feed(html)
             parser.close()
             for n, (d, p) in enumerate(parser.rows, start=1):
-                out_id.append(page_id)
-                out_no.append(n)
-                out_date.append(d)
-                out_price.append(p)
-        yield pd.DataFrame({"page_id": pd.Series(out_id, dtype="int64"),
-                            "row_no": pd.Series(out_no, dtype="int32"),
-                            "date_text": pd.Series(out_date, dtype="object"),
-                            "price_text": pd.Series(out_price, dtype="object")})
+                at.append(k)
+                numbers.append(n)
+                dates.append(d)
+                prices.append(p)
+        yield _carry(pd.DataFrame({"page_id": pdf["page_id"].take(at).array, "row_no": pd.Series(numbers, dtype="int32"),
+                                   "date_text": pd.Series(dates, dtype="object"),
+                                   "price_text": pd.Series(prices, dtype="object")}), pdf, at)
 
 
 def _first_items(batches):
@@ -189,8 +196,8 @@ def _first_items(batches):
             parser.feed(html)
             parser.close()
             texts.append(parser.text)
-        yield pd.DataFrame({"page_id": pdf["page_id"].astype("int64"),
-                            "price_text": pd.Series(texts, dtype="object")})
+        yield _carry(pd.DataFrame({"page_id": pdf["page_id"].array, "price_text": pd.Series(texts, dtype="object")}),
+                     pdf, list(range(len(pdf))))
 
 
 def _spread(pages: DataFrame) -> DataFrame:
@@ -205,15 +212,24 @@ def _spread(pages: DataFrame) -> DataFrame:
     return pages.repartition(2 * cores, "page_id")
 
 
-def extract_table_rows(pages: DataFrame) -> DataFrame:
-    """Raw rows of usable yearly-table pages: page_id, row_no, date_text, price_text."""
-    return _spread(pages.select("page_id", "html")).mapInPandas(_table_rows, ROW_SCHEMA)
+def _parsed(pages: DataFrame, read: Sequence[str], carried: Sequence[str], parse, schema: str) -> DataFrame:
+    """Parse each page once; the ``carried`` columns pass through the parser, so
+    that no second scan of the pages has to fetch them."""
+    pages = pages.select("page_id", *read, *carried)
+    types = [f"{f.name} {f.dataType.simpleString()}" for f in pages.schema if f.name in carried]
+    return _spread(pages).mapInPandas(parse, ", ".join([schema, *types]))
+
+
+def extract_table_rows(pages: DataFrame, *carried: str) -> DataFrame:
+    """Raw rows of usable yearly-table pages: page_id, row_no, date_text,
+    price_text and the ``carried`` columns of the page."""
+    return _parsed(pages, ["html"], carried, _table_rows, ROW_SCHEMA)
 
 
-def extract_first_items(pages: DataFrame) -> DataFrame:
-    """Text of the first buying-price item of usable daily-list pages."""
-    return _spread(pages.select("page_id", "html", "item_title")).mapInPandas(
-        _first_items, ITEM_SCHEMA)
+def extract_first_items(pages: DataFrame, *carried: str) -> DataFrame:
+    """Text of the first buying-price item of usable daily-list pages, with the
+    ``carried`` columns of the page."""
+    return _parsed(pages, ["html", "item_title"], carried, _first_items, ITEM_SCHEMA)
 
 
 # --------------------------------------------------------------------------
@@ -226,7 +242,8 @@ def clean_table_rows(rows: DataFrame) -> DataFrame:
     data = rows.where(F.col("date_text").isNull() | (F.col("date_text") != HEADER_DATE_TEXT))
     date = parse_ymd(reorder_date_text(F.col("date_text")))
     price = parse_price(normalize_price_text(F.col("price_text")))
-    return data.select("page_id", "row_no", date.alias("date"), price.alias("buying_price"),
+    carried = [c for c in rows.columns if c not in ("page_id", "row_no", "date_text", "price_text")]
+    return data.select("page_id", *carried, "row_no", date.alias("date"), price.alias("buying_price"),
                        (date.isNull() | price.isNull()).alias("bad"))
 
 
@@ -242,11 +259,10 @@ def yearly_quotes(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     rows are checkpointed to reliable storage, so the HTML is parsed once
     however many outputs use it.
     """
-    meta = pages.select("page_id", "instrument", "fetched_at")
-    rows = clean_table_rows(extract_table_rows(pages))
+    rows = clean_table_rows(extract_table_rows(pages, "instrument", "fetched_at"))
     flagged = rows.withColumn(
         "page_bad", F.max(F.col("bad").cast("int")).over(Window.partitionBy("page_id")))
-    flagged = _materialize(flagged.join(meta, "page_id"))
+    flagged = _materialize(flagged)
     failed = (flagged.where(F.col("page_bad") == 1).select("page_id").distinct()
               .select("page_id", F.lit("bad_row").alias("reason")))
     quotes = flagged.where(F.col("page_bad") == 0).select(
@@ -262,13 +278,12 @@ def daily_quotes(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     'no_item' when no item matches and 'bad_value' when its text is not a
     decimal with at most four places (surrounding blanks ignored).
     """
-    items = extract_first_items(pages)
+    items = extract_first_items(pages, "instrument", "period", "fetched_at")
     price = parse_price(trim_blanks(F.col("price_text")))
-    typed = items.join(pages.select("page_id", "instrument", "period", "fetched_at"), "page_id") \
-        .select("page_id", "instrument", "fetched_at", F.lit(1).alias("row_no"),
-                parse_ymd(F.col("period")).alias("date"), price.alias("buying_price"),
-                F.when(F.col("price_text").isNull(), F.lit("no_item"))
-                 .when(price.isNull(), F.lit("bad_value")).alias("reason"))
+    typed = items.select("page_id", "instrument", "fetched_at", F.lit(1).alias("row_no"),
+                         parse_ymd(F.col("period")).alias("date"), price.alias("buying_price"),
+                         F.when(F.col("price_text").isNull(), F.lit("no_item"))
+                         .when(price.isNull(), F.lit("bad_value")).alias("reason"))
     typed = _materialize(typed)
     failed = typed.where(F.col("reason").isNotNull()).select("page_id", "reason")
     quotes = typed.where(F.col("reason").isNull()).drop("reason")
