@@ -51,10 +51,11 @@ class TableStore:
             return None
         return self.spark.read.parquet(self.path(table, label))
 
-    def read_all(self, table: str) -> DataFrame:
-        """The rows of all committed versions, for tables whose versions each
-        hold only what one step added."""
-        return self.spark.read.parquet(*[self.path(table, label) for label in self.labels(table)])
+    def read_all(self, table: str, before: str | None = None) -> DataFrame:
+        """The rows of all committed versions (with a label less than ``before``),
+        for tables whose versions each hold only what one step added."""
+        labels = [label for label in self.labels(table) if before is None or label < before]
+        return self.spark.read.parquet(*[self.path(table, label) for label in labels])
 
     def write(self, table: str, label: str, df: DataFrame,
               partition_by: list[str] | None = None) -> DataFrame:
