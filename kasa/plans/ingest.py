@@ -2,15 +2,14 @@
 
 Each job reads the stored history (``daily_rates`` collapsed to one row per
 instrument and date), extracts quotes, quarantines what it cannot use, checks
-the quote columns, upserts the quotes and writes the new history as a fresh
-version of a stored table (see ``kasa.sources.store``).
+the quote columns and upserts the quotes, writing only the rows they change
+(see ``kasa.plans.stored_history``).
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import logging
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +17,7 @@ from pyspark.sql import types as T
 
 from kasa.functions.dates import as_date
 from kasa.operators import history as hist
-from kasa.operators.upsert import merge
+from kasa.plans.stored_history import apply_batch
 from kasa.session import new_run_folder
 from kasa.sources import csv_io
 from kasa.sources import feed as fd
@@ -28,7 +27,6 @@ from kasa.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
-KEYS = ["instrument", "date"]
 QUOTE_SCHEMA = T.StructType([
     T.StructField("instrument", T.StringType()),
     T.StructField("date", T.DateType()),
@@ -53,32 +51,11 @@ def open_store(spark: SparkSession, label: str, store: TableStore | None) -> Tab
     return store or TableStore(spark, new_run_folder(spark, label))
 
 
-def base_history(spark: SparkSession, root: str, store: TableStore, label: str) -> DataFrame:
-    """The newest stored history before step ``label`` if there is one, else the
-    collapsed ``daily_rates``."""
-    current = store.read("history", store.latest("history", before=label)) \
-        if store.latest("history", before=label) else None
-    if current is not None:
-        return current.select("instrument", "date", "buying_price")
-    return hist.collapse_rates(tables.daily_rates(spark, root))
-
-
-def write_history(store: TableStore, label: str, history: DataFrame) -> DataFrame:
-    written = store.write("history", label, history)
-    log.info("history %s written: %d rows", label, written.count())
-    return written
-
-
-def apply_in_order(history: DataFrame, steps: list[DataFrame]) -> DataFrame:
-    """``history`` after the quotes of all ``steps``, later ones winning.
-
-    However many steps there are, one aggregation puts the result together; each
-    table holds at most one row per instrument and date.
-    """
-    numbered = [df.select(*KEYS, F.struct(F.lit(k).alias("step"), "buying_price").alias("_quote"))
-                for k, df in enumerate([history, *steps])]
-    return reduce(DataFrame.unionByName, numbered).groupBy(*KEYS).agg(
-        F.max("_quote")["buying_price"].alias("buying_price"))
+def upsert_quotes(spark: SparkSession, root: str, store: TableStore, label: str, quotes: DataFrame) -> DataFrame:
+    """The stored price history after ``quotes``; it starts as the collapsed ``daily_rates``."""
+    history = apply_batch(store, quotes, hist.collapse_rates(tables.daily_rates(spark, root)))
+    log.info("history after %s: %d rows", label, history.count())
+    return history
 
 
 # --------------------------------------------------------------------------
@@ -136,7 +113,7 @@ def stage_pages(spark: SparkSession, root: str, layout: str, store: TableStore,
 def _ingest_pages(spark, root, layout, label, store) -> DataFrame:
     store = open_store(spark, label, store)
     quotes = stage_pages(spark, root, layout, store, label)
-    return write_history(store, label, merge(base_history(spark, root, store, label), quotes, KEYS))
+    return upsert_quotes(spark, root, store, label, quotes)
 
 
 def ingest_fx_rates(spark: SparkSession, root: str, store: TableStore | None = None,
@@ -193,7 +170,7 @@ def ingest_page_range(spark: SparkSession, root: str, year: int = 2022, start_da
     staged = store.write("staging", label, good)
     counts = store.write("staged_rows", label, staged.groupBy("instrument").agg(F.count(F.lit(1)).alias("rows")))
     log.info("%s: %s rows staged", label, counts.agg(F.sum("rows")).first()[0] or 0)
-    return write_history(store, label, merge(base_history(spark, root, store, label), staged, KEYS))
+    return upsert_quotes(spark, root, store, label, staged)
 
 
 def latest_page_fetch(spark: SparkSession, root: str) -> DataFrame:
@@ -286,7 +263,7 @@ def load_quote_feed(spark: SparkSession, root: str, store: TableStore | None = N
     """Feed batches into staging, quarantine and the price history."""
     store = open_store(spark, "load_quote_feed", store)
     quotes = stage_feed(spark, root, store, label)
-    return write_history(store, label, merge(base_history(spark, root, store, label), quotes, KEYS))
+    return upsert_quotes(spark, root, store, label, quotes)
 
 
 def batch_min_date(spark: SparkSession, root: str) -> DataFrame:
