@@ -1,25 +1,30 @@
-"""Personal data in texts: fixed patterns, and credentials found by voting.
+"""Personal data in texts: fixed patterns, and what can only be found by voting.
 
 E-mail addresses, IP addresses, payment cards and phone numbers follow fixed
 patterns.  Passwords, tokens and the like have none, so every long word with a
 digit is a candidate on which three labelers vote: its shape, a word list for
-what stands before it, and the punctuation between the two.  Expectation
-maximisation estimates from all votes how reliable each labeler is, and a
-classifier trained on the resulting probabilities decides about each candidate.
+what stands before it, and the punctuation between the two.  Names of people and
+postal addresses have labelers of their own (``people``).  For each of the three
+kinds, expectation maximisation estimates from all votes how reliable each labeler
+is, and a classifier trained on the resulting probabilities decides about each
+candidate.
 """
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_left
+from functools import reduce
 from itertools import accumulate
+from operator import or_
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from kasa.llm import people
 from kasa.llm.tables import documents, map_rows, save
 
-KINDS = ("email", "ip", "card", "phone", "secret")
+KINDS = ("email", "ip", "card", "phone", "secret", "name", "address")
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
 _IP = re.compile(r"[0-9](?<![0-9][0-9])[0-9]*+(?:\.[0-9]++){3}")
@@ -100,6 +105,22 @@ def candidates(text: str, taken: list[tuple[int, int, int]]) -> list[tuple[int,
     return found
 
 
+def people_candidates(text: str, taken: list[tuple[int, int, int]]) -> list[tuple[int, int, int, int]]:
+    """(start, kind, end, signs) of possible names and addresses outside ``taken``
+    spans; no name is looked for in what has a word for streets and a number."""
+    places = _outside(people.addresses(text), [(a, b) for a, _, b in taken])
+    streets = [(a, b) for a, b, signs in places if signs & 1]
+    names = people.names(text, [(a, b) for a, _, b in taken])
+    names = _outside(names, sorted([(a, b) for a, _, b in taken] + streets))
+    return [(a, 5, b, signs) for a, b, signs in names] + [(a, 6, b, signs) for a, b, signs in places]
+
+
+def _outside(found: list[tuple[int, int, int]], taken: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
+    """The spans that overlap none of ``taken``, which is in order."""
+    starts, reach = [a for a, _ in taken], [0, *accumulate((b for _, b in taken), max)]
+    return [span for span in found if reach[bisect_left(starts, span[1])] <= span[0]]
+
+
 def reliabilities(votes: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.ndarray:
     """Probability that each vote pattern marks a true case.
 
@@ -140,7 +161,7 @@ def _find():
             base = base_spans(text or "")
             out["base"].append([{"start": a, "kind": k, "end": b} for a, k, b in base])
             out["more"].append([{"start": a, "kind": k, "end": b, "signs": s}
-                                for a, k, b, s in candidates(text or "", base)])
+                                for a, k, b, s in candidates(text or "", base) + people_candidates(text or "", base)])
         return out
     return run
 
@@ -151,13 +172,13 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     A null text is empty, texts and words of any length are searched whole, and
     repeated rows get equal results.  All candidates of all texts take part in the
-    votes.
+    votes.  Added spans never overlap those of fixed patterns.
     """
     found = save(map_rows(docs.select("doc_id", "text"), f"doc_id long, base {SPANS}, more {CANDIDATES}", _find),
                  "personal-data")
-    counts = found.select(F.explode("more.signs").alias("signs")).groupBy("signs").count()
-    accepted = sorted(train({signs: n for signs, n in counts.collect()}))
-    kept = F.filter("more", lambda s: s["signs"].isin(accepted))
+    counts = found.select(F.explode("more").alias("m")).groupBy("m.kind", "m.signs").count().collect()
+    accepted = {kind: sorted(train({signs: n for k, signs, n in counts if k == kind})) for kind in (4, 5, 6)}
+    kept = F.filter("more", lambda s: reduce(or_, [(s["kind"] == k) & s["signs"].isin(v) for k, v in accepted.items()]))
     bare = F.transform(kept, lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")))
     return found.select("doc_id", "base", bare.alias("added"))
 
