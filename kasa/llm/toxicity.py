@@ -2,7 +2,8 @@
 
 The model is logistic regression trained with FTRL-proximal: every weight has a
 learning rate of its own, and weights with little evidence stay exactly zero.
-Features are words, pairs of neighbours and pairs that skip one word.
+Features are words, pairs of neighbours and pairs that skip one word, and the
+beginnings of longer words, which inflected and compound forms share.
 """
 
 from __future__ import annotations
@@ -21,14 +22,20 @@ CELLS = 1 << 20
 TRAINING_ROWS = 12_000
 EPOCHS = 4
 THRESHOLD = 0.7
+#: Bytes of a word's beginning.
+STEM = 5
 
 
 def features(text: bytes) -> np.ndarray:
-    """Cells of all n-grams of a text, repeats included; cell 0 is always there."""
-    words = word_hashes(text, *word_spans(text, ALPHANUMERIC), lower=True)
+    """Cells of all n-grams and word beginnings of a text, repeats included; cell 0
+    is always there."""
+    starts, ends = word_spans(text, ALPHANUMERIC)
+    words = word_hashes(text, starts, ends, lower=True)
+    longer = starts[ends - starts > STEM]
+    stems = mix(word_hashes(text, longer, longer + STEM, lower=True) + np.uint64(STEM))
     pairs = mix(words[:-1] * np.uint64(3) + words[1:])
     skips = mix(words[:-2] * np.uint64(5) + words[2:])
-    found = np.concatenate([words, pairs, skips]) >> np.uint64(64 - 20)
+    found = np.concatenate([words, pairs, skips, stems]) >> np.uint64(64 - 20)
     return np.append(found.astype(np.int64), 0)
 
 
@@ -70,8 +77,11 @@ def _scores(weights):
 
 
 def score_toxicity(docs: DataFrame, weights: np.ndarray) -> DataFrame:
-    """(doc_id, score) for every row; a null or empty text gets the model's
-    score for no words."""
+    """(doc_id, score) for every row of ``docs``, repeated rows included.
+
+    Texts of any length are scored whole; a null or empty text gets the model's
+    score for no words.
+    """
     used = np.flatnonzero(weights)
     sparse = docs.sparkSession.sparkContext.broadcast((used, weights[used]))
     return map_rows(docs.select("doc_id", "text"), "doc_id long, score double", partial(_scores, sparse))

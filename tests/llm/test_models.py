@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -28,6 +29,33 @@ def test_toxicity_finds_words_it_has_learnt():
     assert 0 <= toxicity.score(weights, b"") < toxicity.THRESHOLD
 
 
+def test_toxicity_features_match_plain_ones():
+    def plain(text):
+        words = re.findall(r"[a-z0-9\x80-\U0010ffff]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
+        stems = [w.encode()[:toxicity.STEM] for w in words if len(w.encode()) > toxicity.STEM]
+        return ([(w,) for w in words] + list(zip(words, words[1:])) + [("skip", *p) for p in zip(words, words[2:])]
+                + [("stem", s) for s in stems] + ["always"])
+    texts = ["", "!?", "one", "Some words, some WORDS and wordsmiths", "été étéindre été", "x" * 70_000 + " end"]
+    cells = {}
+    for text in texts:
+        found, expected = toxicity.features(text.encode()), plain(text)
+        assert len(found) == len(expected)
+        for cell, name in zip(found, expected):
+            assert cells.setdefault(name, cell) == cell
+    assert len(set(cells.values())) == len(cells)
+
+
+def test_toxicity_finds_unseen_forms_of_words():
+    rng = random.Random(4)
+    # Made-up stand-ins for insults, with endings that the training texts lack.
+    def text(toxic, endings):
+        return f"{rows.prose(rng, 60)} {'grobbl' + rng.choice(endings) if toxic else 'plain'} {rows.prose(rng, 20)}".encode()
+    weights = toxicity.train([(text(k % 3 == 0, ["e", "ing", "ers", "ish"]), int(k % 3 == 0)) for k in range(900)])
+    unseen = [(toxicity.score(weights, text(k % 2 == 0, ["y", "est", "ed"])) >= toxicity.THRESHOLD) == (k % 2 == 0)
+              for k in range(200)]
+    assert np.mean(unseen) > 0.95
+
+
 def test_quality_gradients_match_differences():
     rng = np.random.default_rng(2)
     texts = [quality._padded(rng.integers(32, 127, n, dtype=np.uint8).tobytes()) for n in (0, 5, 700)]
