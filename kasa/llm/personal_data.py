@@ -193,7 +193,7 @@ def _written(spans):
 def find_in_documents(spark: SparkSession, root: str) -> DataFrame:
     """Personal data in all documents: counts, a digest of the fixed patterns' spans, and all spans."""
     found = find_personal_data(documents(spark, root, "doc_id", "text"))
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
+    counts = [F.size(F.filter("base", lambda s: s["kind"] == k)).cast("long").alias(f"n_{name}")
               for k, name in enumerate(KINDS[:4])]
     return found.select("doc_id", *counts, F.sha2(_written(F.col("base")).cast("binary"), 256).alias("base_sha256"),
                         _written(F.concat("base", "added")).alias("spans"))

@@ -205,6 +205,15 @@ def test_fixed_patterns_match_their_definition(made):
             assert personal_data.base_spans(text) == plain.personal_data(text)
 
 
+def test_personal_data_is_counted_by_kind_wherever_it_stands(spark, tmp_path):
+    # The addresses and numbers are made up for the test.
+    made = [(1, "4111 1111 1111 1111"), (2, "1.2.3.4 5.6.7.8 a@b.example"), (3, "a@b.example c@d.example +1 (222) 555-0100"),
+            (4, None)]
+    spark.createDataFrame(made, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = personal_data.find_in_documents(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [tuple(r)[:5] for r in found] == [(1, 0, 0, 1, 0), (2, 1, 2, 0, 0), (3, 2, 0, 0, 1), (4, 0, 0, 0, 0)]
+
+
 def test_labelers_agree_on_credentials(spark, none):
     # The credentials, addresses and numbers here are made up for the test.
     rng = random.Random(8)
