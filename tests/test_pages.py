@@ -6,6 +6,8 @@ The pages are made up for the test; they follow the two archive layouts.
 import datetime as dt
 from decimal import Decimal as D
 
+import pandas as pd
+
 from kasa.sources import pages as pg
 
 FX_PAGE = """<html><body><div class="table">
@@ -92,3 +94,10 @@ def test_newest_fetch_wins(spark):
         "page_id bigint, instrument string, fetched_at timestamp, row_no int, date date, "
         "buying_price decimal(18,4)")
     assert pg.newest_quote(q).first().buying_price == D("1.3")
+
+
+def test_rows_of_many_pages_are_handed_on_a_few_pages_at_a_time():
+    pages = pd.DataFrame({"page_id": range(1000), "html": [FX_PAGE] * 1000})
+    steps = [out["page_id"].tolist() for out in pg._table_rows(iter([pages]))]
+    assert max(len(set(step)) for step in steps) <= 50
+    assert sum(steps, []) == [k for k in range(1000) for _ in range(3)]
