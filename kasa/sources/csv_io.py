@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kasa.sources.store import together
 from kasa.sources.wildcard import folder_name
 
 HISTORY_SCHEMA = T.StructType([
@@ -45,7 +46,7 @@ def write_landing(quotes: DataFrame, base: str, replace_all: bool = False) -> Da
     instruments' folders are left alone, unless ``replace_all``.  Returns instrument, uri, rows; the
     address is that of the folder written, where Spark escapes some characters.
     """
-    (quotes.select("instrument", "date", "buying_price").write
+    (together(quotes.select("instrument", "date", "buying_price"), "instrument").write
      .mode("overwrite").option("partitionOverwriteMode", "static" if replace_all else "dynamic")
      .option("header", False).option("dateFormat", "yyyy-MM-dd")
      .partitionBy("instrument").csv(base))
