@@ -7,6 +7,7 @@ import datetime as dt
 from decimal import Decimal as D
 
 import pandas as pd
+import pyarrow as pa
 
 from kasa.sources import pages as pg
 
@@ -101,3 +102,18 @@ def test_rows_of_many_pages_are_handed_on_a_few_pages_at_a_time():
     steps = [out["page_id"].tolist() for out in pg._table_rows(iter([pages]))]
     assert max(len(set(step)) for step in steps) <= 50
     assert sum(steps, []) == [k for k in range(1000) for _ in range(3)]
+
+
+def test_bodies_of_a_batch_become_texts_a_few_pages_at_a_time():
+    batch = pa.RecordBatch.from_pydict({"page_id": range(1000), "html": [FX_PAGE] * 1000})
+    frames = list(pg._as_frames(iter([batch])))
+    assert max(map(len, frames)) <= 50
+    assert [k for frame in frames for k in frame["page_id"]] == list(range(1000))
+
+
+def test_fetch_times_pass_the_parser_unchanged(spark):
+    at = dt.datetime(2022, 1, 8, 9, 30, 1, 123456)
+    df = _pages(spark, [(1, "dollar", "2022", at, 200, FX_PAGE, "yearly_table", None),
+                        (2, "gold", "2022-01-08", at, 200, GOLD_PAGE, "daily_list", "Gram Altın - Alış")])
+    for quotes, _ in (pg.yearly_quotes(df.where("page_id = 1")), pg.daily_quotes(df.where("page_id = 2"))):
+        assert {r.fetched_at for r in quotes.collect()} == {at}
