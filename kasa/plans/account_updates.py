@@ -27,9 +27,17 @@ VALUES = ["total_investment_in_tl", "total_assets_in_tl", "profit"]
 DEFAULT_SINCE = dt.datetime(2022, 1, 1, tzinfo=dt.timezone.utc)
 
 
-def current_values(store: TableStore) -> DataFrame:
-    """The stored value of every account and day after all runs so far."""
-    return (store.read_all(TABLE).groupBy(*KEYS).agg(F.max_by(F.struct(*VALUES), "run").alias("_now"))
+def current_values(store: TableStore, affected: DataFrame | None = None) -> DataFrame:
+    """The stored value of every account and day after all runs so far.
+
+    With ``affected`` (portfolio_id, first_day), only of these accounts, each from
+    its first day.  Other rows are left out before values of one day are compared, so
+    what is sorted and moved follows the change and not the whole table.
+    """
+    rows = store.read_all(TABLE)
+    if affected is not None:
+        rows = rows.join(affected, "portfolio_id").where("date >= first_day")
+    return (rows.groupBy(*KEYS).agg(F.max_by(F.struct(*VALUES), "run").alias("_now"))
             .select(*KEYS, "_now.*"))
 
 
@@ -79,8 +87,7 @@ def take_in(store: TableStore, rates: DataFrame, entries: DataFrame, as_of, unti
         affected = store.write("affected_accounts", label, affected_accounts(
             rates, entries, start, end, F.timestamp_micros(F.lit(int(last))), before))
         values = daily_values(prices, known.join(affected, "portfolio_id", "left_semi"), start, end, affected)
-        stored = (current_values(store).join(affected, "portfolio_id").where("date >= first_day")
-                  .select(*KEYS, F.struct(*VALUES).alias("_stored")))
+        stored = current_values(store, affected).select(*KEYS, F.struct(*VALUES).alias("_stored"))
         fresh = (values.join(stored, KEYS, "left").where(~F.struct(*VALUES).eqNullSafe(F.col("_stored")))
                  .select(*KEYS, *VALUES, F.col("_stored.profit").alias("previous_profit")))
     return store.write(TABLE, label, fresh.withColumn("run", F.lit(label)))

@@ -65,3 +65,16 @@ def test_one_payment_touches_one_account_from_its_day_on(spark):
     last, until = (F.lit(dt.datetime(2021, m, 1)) for m in (2, 4))
     found = account_updates.affected_accounts(rates, entries, dt.date(2020, 1, 1), day, last, until)
     assert [tuple(r) for r in found.collect()] == [(2, dt.date(2021, 3, 1))]
+
+
+def test_stored_values_of_other_accounts_and_days_are_not_compared(spark):
+    store = TableStore(spark, new_run_folder(spark, "test-values"))
+    for run, values in (("1", [(1, 3, 1), (1, 4, 1), (2, 3, 1), (2, 4, 1)]), ("2", [(2, 4, 5)])):
+        store.write(account_updates.TABLE, run, spark.createDataFrame(values, "portfolio_id long, day int, profit int").selectExpr(
+            "portfolio_id", "make_date(2021, 1, day) AS date", "0 AS total_investment_in_tl", "0 AS total_assets_in_tl",
+            "profit", f"'{run}' AS run"))
+    affected = spark.createDataFrame([(2, dt.date(2021, 1, 4))], "portfolio_id long, first_day date")
+    found = account_updates.current_values(store, affected)
+    assert [(r[0], r[1].day, r["profit"]) for r in found.collect()] == [(2, 4, 5)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("Join")  # the join comes first
