@@ -2,46 +2,67 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kasa.operators import history as hist
 from kasa.operators import ledger as led
 from kasa.operators.asof import asof_fill, latest_known
+from kasa.session import new_run_folder
 from kasa.sources import tables
+from kasa.sources.store import TableStore
 
 
-def prices_as_known(entries: DataFrame, rates: DataFrame) -> DataFrame:
+# Loads that each price date remembers: those of about a week.
+NEAR = 6
+
+
+def with_near_loads(rates: DataFrame) -> DataFrame:
+    """One row per instrument and price date with ``near``: the last loads of this and
+    earlier dates, newest first, as (date, loaded_at, has_value, buying_price)."""
+    load = F.struct("date", "loaded_at", F.col("buying_price").isNotNull().alias("has_value"), "buying_price")
+    loads = rates.select("instrument", "date", load.alias("_load")).distinct()
+    last = Window.partitionBy("instrument").orderBy("_load").rowsBetween(1 - NEAR, Window.currentRow)
+    near = loads.withColumn("near", F.reverse(F.collect_list("_load").over(last)))
+    return near.groupBy("instrument", "date").agg(F.max_by("near", "_load").alias("near"))
+
+
+def prices_as_known(ledger: DataFrame, rates: DataFrame) -> DataFrame:
     """Each ledger entry with the market price known when it was recorded and the
     one known today, both of the newest price date on or before its trade day.
 
-    ``entries``: one row per entry_id with an instrument.  ``rates``: all loads of
-    the price history.  Most entries were recorded after their final price was
-    loaded, so both prices are the same; only the others are looked up by both
-    times.
+    ``ledger``: entries as delivered, repeats included.  ``rates``: all loads of
+    the price history.  Of the last loads before a trade day, the newest one is the
+    price known today and the newest one loaded in time is the price known then.
+    Only entries recorded before all of these loads are looked up by both times,
+    among the loads of their instruments; they are stored first, as mostly there are none.
     """
-    days = entries.select("instrument", "date").distinct()
-    final = asof_fill(days, hist.dedupe_rates(rates), ["instrument"], ["buying_price", "loaded_at"]).select(
-        "instrument", "date", F.col("price_date").alias("final_date"), F.col("buying_price").alias("final_price"),
-        "loaded_at")
-    late = F.col("loaded_at") > F.col("recorded_at")
-    priced = entries.join(final, ["instrument", "date"], "left")
-    asked = priced.where(late).select("instrument", "date", "recorded_at").distinct()
-    known = latest_known(asked, rates, "recorded_at", "loaded_at", "buying_price")
-    known_price = F.when(late, F.col("known.buying_price")).otherwise(F.col("final_price"))
-    product = (F.col("buy_amount") * F.col("known_price")).cast("double")
-    return (priced.join(known, ["instrument", "date", "recorded_at"], "left")
-            .withColumn("known_date", F.when(late, F.col("known.date")).otherwise(F.col("final_date")))
-            .withColumn("known_price", known_price)
-            .select("entry_id", "portfolio_id", "instrument", "date", "recorded_at", "known_date", "known_price",
-                    "final_date", "final_price",
-                    F.when(product != 0, F.col("paid_amount_in_tl").cast("double") / product).alias("paid_ratio")))
+    spark, keys = ledger.sparkSession, ["instrument", "date", "recorded_at"]
+    usable = ledger.where(F.col("instrument").isNotNull())
+    near = asof_fill(usable.select("instrument", "date").distinct(), with_near_loads(rates), ["instrument"], ["near"])
+    near = near.select("instrument", "date", "near")
+    found = F.get(F.filter("near", lambda load: load["loaded_at"] <= F.col("recorded_at")), F.lit(0))
+    early = usable.select(*keys).join(near, ["instrument", "date"]).where(found.isNull() & (F.size("near") == NEAR))
+    asked = TableStore(spark, new_run_folder(spark, "prices_as_known")).write(
+        "early_entries", "01", early.select(*keys).distinct())
+    priced = (led.usable_entries(ledger).join(near, ["instrument", "date"], "left")
+              .withColumn("final", F.get("near", F.lit(0))).withColumn("found", found).drop("near"))
+    if not asked.isEmpty():
+        loads = rates.join(asked.select("instrument").distinct(), "instrument", "left_semi")
+        older = latest_known(asked, loads, "recorded_at", "loaded_at", "buying_price")
+        priced = priced.join(older, keys, "left").withColumn("found", F.coalesce("found", "known"))
+    product = (F.col("buy_amount") * F.col("found.buying_price")).cast("double")
+    return priced.select(
+        "entry_id", "portfolio_id", "instrument", "date", "recorded_at", F.col("found.date").alias("known_date"),
+        F.col("found.buying_price").alias("known_price"), F.col("final.date").alias("final_date"),
+        F.col("final.buying_price").alias("final_price"),
+        F.when(product != 0, F.col("paid_amount_in_tl").cast("double") / product).alias("paid_ratio"))
 
 
 def ledger_prices_as_known(spark: SparkSession, root: str) -> DataFrame:
     """Market prices then and now beside every payment, to audit entries and later
     price corrections."""
-    return prices_as_known(led.usable_entries(tables.ledger(spark, root)), tables.daily_rates(spark, root))
+    return prices_as_known(tables.ledger(spark, root), tables.daily_rates(spark, root))
 
 
 # An independent statement of the result in plain SQL (DuckDB dialect), used by the tests.
