@@ -47,7 +47,7 @@ def load_csv_append(spark: SparkSession, root: str, store: TableStore | None = N
     """
     store = store or TableStore(spark, new_run_folder(spark, "load_csv_append"))
     base = f"{store.root}/landing"
-    csv_io.write_landing(landed_quotes(spark, root), base)
+    csv_io.land(landed_quotes(spark, root), base)
     good, failed = csv_io.load_landing(spark, base)
     store.write("load_failures", "01", failed)
     staged = store.write("staging", "01", good.select("instrument", "date", "buying_price"))

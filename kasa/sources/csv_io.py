@@ -38,18 +38,26 @@ def read_csv_with_header(spark: SparkSession, path: str, schema=HISTORY_SCHEMA)
             .option("dateFormat", "yyyy-MM-dd").csv(path))
 
 
-def write_landing(quotes: DataFrame, base: str, replace_all: bool = False) -> DataFrame:
+def land(quotes: DataFrame, base: str, replace_all: bool = False) -> None:
     """Headerless ``date,buying_price`` CSV under one folder per instrument.
 
     One partitioned write lands every instrument in parallel; each
     instrument's folder is replaced (dynamic partition overwrite), other
-    instruments' folders are left alone, unless ``replace_all``.  Returns instrument, uri, rows; the
-    address is that of the folder written, where Spark escapes some characters.
+    instruments' folders are left alone, unless ``replace_all``.
     """
     (together(quotes.select("instrument", "date", "buying_price"), "instrument").write
      .mode("overwrite").option("partitionOverwriteMode", "static" if replace_all else "dynamic")
      .option("header", False).option("dateFormat", "yyyy-MM-dd")
      .partitionBy("instrument").csv(base))
+
+
+def write_landing(quotes: DataFrame, base: str, replace_all: bool = False) -> DataFrame:
+    """``land`` the quotes and return instrument, uri, rows.
+
+    The address is that of the folder written, where Spark escapes some characters.
+    All folders are listed for it, so jobs that don't need addresses use ``land``.
+    """
+    land(quotes, base, replace_all)
     counts = quotes.groupBy("instrument").agg(F.count(F.lit(1)).alias("rows"))
     landed = (quotes.sparkSession.read.schema(_TEXT_LANDING).csv(base)
               .select("instrument", folder_name(F.col("_metadata.file_path")).alias("folder")).distinct())

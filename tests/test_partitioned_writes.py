@@ -30,3 +30,9 @@ def test_each_landing_folder_gets_one_file(spark, quotes, tmp_path):
     landed = csv_io.write_landing(quotes, str(tmp_path / "landing"))
     assert _files(tmp_path / "landing") == [f"instrument=code {k}" for k in range(7)]
     assert landed.agg(F.sum("rows"), F.count("uri")).first() == (210, 7)
+
+
+def test_landing_gives_back_its_rows_without_addresses(spark, quotes, tmp_path):
+    assert csv_io.land(quotes, str(tmp_path / "landing")) is None
+    good, failed = csv_io.load_landing(spark, str(tmp_path / "landing"))
+    assert failed.isEmpty() and good.count() == 210 and good.exceptAll(quotes).isEmpty()
