@@ -122,10 +122,11 @@ def map_accounts(entries: DataFrame, prices: Curves, schema: str,
     from pyspark.sql.types import _parse_datatype_string
 
     target = to_arrow_schema(_parse_datatype_string(schema))
-    shared = entries.sparkSession.sparkContext.broadcast(prices)
+    # A plain tuple, as broadcasts are read where this package may not be installed.
+    shared = entries.sparkSession.sparkContext.broadcast(tuple(prices))
 
     def run(batches):
-        for sums in add_up(batches, shared.value):
+        for sums in add_up(batches, Curves(*shared.value)):
             yield pa.RecordBatch.from_arrays(finish(sums), schema=target)
 
     return entries.repartition("portfolio_id").sortWithinPartitions("portfolio_id").mapInArrow(run, schema)

@@ -107,7 +107,7 @@ def update_account_valuation(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF
     In a new store, the values known before ``since`` are stored first.
     """
     store = store or TableStore(spark, new_run_folder(spark, "update_account_valuation"))
-    rates, entries = tables.daily_rates(spark, root), led.usable_entries(tables.ledger(spark, root))
+    rates, entries = tables.daily_rates(spark, root), led.entries_near_their_sums(tables.ledger(spark, root))
     if store.latest(TABLE) is None:
         take_in(store, rates, entries, as_of, int(since.timestamp()) * 1_000_000)
     changed = take_in(store, rates, entries, as_of, newest_arrival(rates, entries) + 1)
